@@ -318,3 +318,38 @@ SELECT lookup, stored_key, after.v AS value, after.v2 AS value2, after.l AS load
             ELSE 'update' END AS change
 FROM m
 """
+
+ARTIST_CO_LISTENING_SQL = _C + f"""
+, ua AS (SELECT DISTINCT user_id, resolved_artist_id AS a FROM {_V})
+SELECT x.a AS artist_a, y.a AS artist_b, count(*) AS n_users
+FROM ua x JOIN ua y ON x.user_id = y.user_id AND x.a < y.a
+GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2 LIMIT 100
+"""
+
+SIMILAR_ARTISTS_SQL = _C + f"""
+, ua AS (SELECT DISTINCT user_id, resolved_artist_id AS a FROM {_V}),
+  sz AS (SELECT a, count(*) AS n FROM ua GROUP BY 1 HAVING count(*) >= 5),
+  e AS (SELECT ua.* FROM ua JOIN sz USING (a)),
+  p AS (SELECT x.a AS a, y.a AS b, count(*) AS inter FROM e x JOIN e y ON x.user_id = y.user_id AND x.a <> y.a
+        GROUP BY 1, 2),
+  s AS (SELECT p.a, p.b, p.inter / (sa.n + sb.n - p.inter) AS similarity
+        FROM p JOIN sz sa ON sa.a = p.a JOIN sz sb ON sb.a = p.b)
+SELECT a AS artist_id, CAST(rank AS INTEGER) AS rank, b AS similar_artist_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS rank FROM s) WHERE rank <= 5
+"""
+
+APPROX_STATION_REACH_EXACT_SQL = _F + f"""
+SELECT station_id, count(DISTINCT user_id) AS n_users FROM {_V} WHERE likes = '1' GROUP BY 1
+"""
+
+APPROX_DAILY_ACTIVE_USERS_EXACT_SQL = _C + f"""
+SELECT {_DAY} AS day, count(DISTINCT user_id) AS n_users FROM {_V} GROUP BY 1
+"""
+
+SONG_DURATIONS_SQL = _C + f"""
+SELECT song_id, {_D} AS duration FROM {_V}
+"""
+
+USER_TOTALS_SQL = _C + f"""
+SELECT user_id, CAST(sum({_D}) AS BIGINT) AS total_ms FROM {_V} GROUP BY 1
+"""

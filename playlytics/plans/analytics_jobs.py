@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.operators import analytics, duplicates, lookups, rankings
+from playlytics.operators import analytics, approx, co_listening, duplicates, graph, lookups, rankings
 from playlytics.plans.inputs import enriched, plays
 from playlytics.profile import CORRECTED, FAITHFUL
 from playlytics.sources.tables import PlaySources, read_table
@@ -186,3 +186,31 @@ def lookup_as_of_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def lookup_keyed_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The keyed tables after every load (one row per lookup and stored key)."""
     return lookups.keyed_tables(_all_rows(spark, base_dir))
+
+
+def approx_station_reach_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_station_reach(enriched(spark, base_dir, FAITHFUL))
+
+
+def approx_daily_active_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_daily_active_users(_corrected(spark, base_dir))
+
+
+def approx_song_duration_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_song_duration_quantiles(_corrected(spark, base_dir))
+
+
+def approx_user_listening_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_user_listening_quantiles(_corrected(spark, base_dir))
+
+
+def listener_communities_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.listener_communities(lookups.follows_current(read_table(spark, base_dir, "user_artists")))
+
+
+def artist_co_listening_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return co_listening.artist_co_listening(_corrected(spark, base_dir))
+
+
+def similar_artists_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return co_listening.similar_artists(_corrected(spark, base_dir))
