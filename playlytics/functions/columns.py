@@ -7,8 +7,6 @@ on the session time zone, so results are the same on every cluster.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,22 +36,16 @@ def utc_millis(c: Column | str, what: str, timezone: str = "UTC") -> Column:
     parsed = F.unix_millis(
         F.try_to_timestamp(F.concat(c, F.lit(" " + timezone)), F.lit(DATE_TEXT_PATTERN + " VV"))
     )
-    return (
-        F.when(c == "", F.lit(0).cast("bigint"))
-        .when(parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), c, F.lit("'"))).cast("bigint"))
-    )
+    failure = F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), c, F.lit("'"))).cast("bigint")
+    return F.when(c == "", F.lit(0).cast("bigint")).otherwise(F.coalesce(parsed, failure))
 
 
 def digits_to_long(c: Column | str, what: str) -> Column:
     """Decimal digits (optionally signed) to a long; "" becomes 0; anything else fails the job."""
     c = _col(c)
-    value = c.try_cast("bigint")
-    return (
-        F.when(c == "", F.lit(0).cast("bigint"))
-        .when(c.rlike(r"^[+-]?[0-9]+\z") & value.isNotNull(), value)
-        .otherwise(F.raise_error(F.concat(F.lit(f"non-numeric {what}: '"), c, F.lit("'"))).cast("bigint"))
-    )
+    value = F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
+    failure = F.raise_error(F.concat(F.lit(f"non-numeric {what}: '"), c, F.lit("'"))).cast("bigint")
+    return F.when(c == "", F.lit(0).cast("bigint")).otherwise(F.coalesce(value, failure))
 
 
 def default_flag(c: Column | str) -> Column:
@@ -63,13 +55,17 @@ def default_flag(c: Column | str) -> Column:
 
 
 def strip_trailing(c: Column | str, delimiter: str) -> Column:
-    r"""Remove every trailing ``delimiter`` (``\z``, so a final line break is kept)."""
-    return F.regexp_replace(_col(c), re.escape(delimiter) + r"+\z", "")
+    """Remove every trailing ``delimiter`` (a final line break or space is kept)."""
+    return F.rtrim(_col(c), F.lit(delimiter))
 
 
 def field_count(c: Column | str, delimiter: str = ",") -> Column:
-    """Fields of a delimited line once trailing delimiters are removed; "" has one field."""
-    return F.size(F.split(strip_trailing(c, delimiter), re.escape(delimiter), -1))
+    """Fields of a delimited line once trailing delimiters are removed; "" has one field.
+
+    Counts delimiters rather than splitting, so no array is built per line.
+    """
+    stripped = strip_trailing(c, delimiter)
+    return F.length(stripped) - F.length(F.replace(stripped, F.lit(delimiter), F.lit(""))) + 1
 
 
 def cut_key(c: Column | str) -> Column:
