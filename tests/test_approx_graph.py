@@ -114,3 +114,14 @@ def test_listener_communities_match_union_find(spark, data_set):
     want = {u: (min(m), len(m)) for m in members.values() for u in m}
     got = {r.user_id: (r.community, r.community_size) for r in J.listener_communities_job(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("data_set", sorted(DATA_SETS))
+def test_artist_co_listening_widens_to_an_exact_answer(spark, data_set):
+    from playlytics.operators.co_listening import artist_co_listening
+    from playlytics.plans.inputs import enriched
+    from playlytics.profile import CORRECTED
+
+    base = DATA_SETS[data_set]
+    got = artist_co_listening(enriched(spark, base, CORRECTED), k=40, first_width=3)
+    assert_same(got, base, S.ARTIST_CO_LISTENING_SQL.replace("LIMIT 100", "LIMIT 40"), ordered=True)
