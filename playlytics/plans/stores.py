@@ -32,7 +32,8 @@ SNAPSHOT_SCHEMA = T.StructType(
 )
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def filesystem_for(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path itself (for listing snapshots)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -40,7 +41,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 def _complete_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
     """Snapshot numbers under ``table_dir`` whose write completed (``_SUCCESS`` present)."""
-    fs, hpath = _fs_and_path(spark, table_dir)
+    fs, hpath = filesystem_for(spark, table_dir)
     if not fs.exists(hpath):
         return []
     found = []
