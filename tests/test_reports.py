@@ -7,6 +7,8 @@ import pytest
 from playlytics.operators import enriched_plays_sql as E
 from playlytics.operators import reports_sql as R
 from playlytics.plans import report_jobs as J
+from playlytics.plans import run_jobs
+from playlytics.plans import run_jobs_sql as W
 from tests.oracle import DATA_SETS, assert_same
 
 CASES = [
@@ -29,6 +31,9 @@ CASES = [
     (J.pair_play_counts_job, R.PAIR_PLAY_COUNTS_SQL, False),
     (J.mobile_line_quarantine_job, R.MOBILE_LINE_QUARANTINE_SQL, False),
     (J.web_record_quarantine_job, R.WEB_RECORD_QUARANTINE_SQL, False),
+    (run_jobs.report_suite_job, W.REPORT_SUITE_SQL, False),
+    (run_jobs.report_csv_sink_job, W.REPORT_CSV_SINK_SQL, False),
+    (run_jobs.daily_play_partitions_job, W.DAILY_PLAY_PARTITIONS_SQL, False),
 ]
 
 
