@@ -8,9 +8,12 @@ job says otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlytics.operators import analytics, approx, co_listening, duplicates, graph, lookups, rankings
+from playlytics.plans import stores
 from playlytics.plans.inputs import enriched, plays
+from playlytics.plans.workspace import fresh_subdir
 from playlytics.profile import CORRECTED, FAITHFUL
 from playlytics.sources.tables import PlaySources, read_table
 
@@ -172,7 +175,22 @@ def subscription_anomalies_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lookup_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookups.upsert_newest_load(_all_rows(spark, base_dir))
+    """Merge each lookup's newest load into a keyed table built from its earlier loads.
+
+    The earlier loads are written as a snapshot first; the merge is written
+    as a new snapshot beside it, and each key is classified by comparing the
+    two.
+    """
+    rows = _all_rows(spark, base_dir)
+    newest = {r.lookup: r.newest for r in rows.groupBy("lookup").agg(F.max("load_id").alias("newest")).collect()}
+    store = fresh_subdir(spark, "keyed_upsert")
+    out = None
+    for lookup, load in sorted(newest.items()):
+        own = rows.filter(F.col("lookup") == lookup)
+        stores.apply_loads(spark, store, lookup, own.filter(F.col("load_id") < load))
+        merged = stores.upsert_with_changes(spark, store, lookup, own.filter(F.col("load_id") == load))
+        out = merged if out is None else out.unionByName(merged)
+    return out
 
 
 LOOKUP_REPLAY_LOAD = 3

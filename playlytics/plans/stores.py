@@ -157,3 +157,29 @@ def current_lookups_from_store(spark: SparkSession, store: str) -> CurrentLookup
         follows,
         subs,
     )
+
+
+def upsert_with_changes(spark: SparkSession, store: str, lookup: str, load_rows: DataFrame) -> DataFrame:
+    """Merge one load into a keyed table as a new snapshot and classify every key.
+
+    Columns ``lookup, stored_key, value, value2, load_id, change``: 'insert'
+    for a key new to the table, 'update' when its value changed, 'same' when
+    the load rewrote it unchanged, 'keep' when the load lacks it.  The
+    snapshot read is never written; merging the same load again gives no
+    'insert' or 'update'.
+    """
+    before = read_keyed_table(spark, store, lookup, create=True)
+    after = apply_loads(spark, store, lookup, load_rows)
+    in_load = load_rows.select("stored_key").distinct().withColumn("_in_load", F.lit(True))
+    old = before.select("stored_key", F.col("value").alias("_old"), F.col("value2").alias("_old2"), F.lit(True).alias("_known"))
+    change = (
+        F.when(F.col("_in_load").isNull(), F.lit("keep"))
+        .when(F.col("_known").isNull(), F.lit("insert"))
+        .when((F.col("_old") == F.col("value")) & F.col("_old2").eqNullSafe(F.col("value2")), F.lit("same"))
+        .otherwise(F.lit("update"))
+    )
+    return (
+        after.join(old, "stored_key", "left")
+        .join(in_load, "stored_key", "left")
+        .select(F.lit(lookup).alias("lookup"), "stored_key", "value", "value2", "load_id", change.alias("change"))
+    )

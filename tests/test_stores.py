@@ -125,3 +125,18 @@ def test_top_stations_plan_is_bounded_and_udf_free(spark):
     assert "TakeOrderedAndProject" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_merging_the_same_load_twice_changes_nothing(spark, scratch_dir):
+    from playlytics.plans.stores import apply_loads, upsert_with_changes
+
+    rows = _long_rows(spark).filter(F.col("lookup") == "station_geo")
+    newest = rows.agg(F.max("load_id")).first()[0]
+    store = os.path.join(scratch_dir, "keyed")
+    apply_loads(spark, store, "station_geo", rows.filter(F.col("load_id") < newest))
+    first = _rows(upsert_with_changes(spark, store, "station_geo", rows.filter(F.col("load_id") == newest)))
+    again = _rows(upsert_with_changes(spark, store, "station_geo", rows.filter(F.col("load_id") == newest)))
+    assert [r[:5] for r in again] == [r[:5] for r in first]
+    assert not any(r[5] in ("insert", "update") for r in again)
+    in_load = {r.stored_key for r in rows.filter(F.col("load_id") == newest).select("stored_key").collect()}
+    assert all((r[5] == "keep") == (r[1] not in in_load) for r in first)
