@@ -41,3 +41,16 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, data_set, job, sql, ordered):
     assert_same(job(spark, DATA_SETS[data_set]), DATA_SETS[data_set], sql, ordered)
+
+
+@pytest.mark.parametrize("name", ["Top10Stations", "MusicDurationByUserType", "Top10ConnectedArtists",
+                                  "Top10SongsHavignMaximumRevenue", "Top10UnsubscribedUsers"])
+def test_sql_reports_over_the_view_equal_dataframe_reports(spark, name):
+    from playlytics.operators import reports
+    from playlytics.operators.report_views import report_by_sql
+    from playlytics.plans.inputs import enriched
+    from playlytics.profile import FAITHFUL
+
+    plays = enriched(spark, DATA_SETS["odd"], FAITHFUL)
+    want = [tuple(r) for r in reports.REPORTS[name](plays).collect()]
+    assert [tuple(r) for r in report_by_sql(spark, plays, name).collect()] == want
