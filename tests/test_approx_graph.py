@@ -125,3 +125,15 @@ def test_artist_co_listening_widens_to_an_exact_answer(spark, data_set):
     base = DATA_SETS[data_set]
     got = artist_co_listening(enriched(spark, base, CORRECTED), k=40, first_width=3)
     assert_same(got, base, S.ARTIST_CO_LISTENING_SQL.replace("LIMIT 100", "LIMIT 40"), ordered=True)
+
+
+@pytest.mark.parametrize("heavy_after", [2, 5, 40])
+@pytest.mark.parametrize("data_set", sorted(DATA_SETS))
+def test_similar_artists_exact_for_any_heavy_threshold(spark, data_set, heavy_after):
+    from playlytics.operators.co_listening import similar_artists
+    from playlytics.plans.inputs import enriched
+    from playlytics.profile import CORRECTED
+
+    base = DATA_SETS[data_set]
+    got = similar_artists(enriched(spark, base, CORRECTED), heavy_after=heavy_after)
+    assert_same(got, base, S.SIMILAR_ARTISTS_SQL)
