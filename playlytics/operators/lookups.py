@@ -27,9 +27,6 @@ LOOKUP_SPECS = {
     "user_artists": ("user_id", ("artist_ids",)),
     "subscriptions": ("user_id", ("sub_start", "sub_end")),
 }
-ONE_VALUE_LOOKUPS = ("station_geo", "song_artist", "user_artists")
-
-LONG_COLUMNS = ("lookup", "stored_key", "value", "value2", "load_id", "line_no")
 
 
 def _bound_text(c: str) -> Column:
@@ -224,40 +221,3 @@ def subscription_anomalies(current: DataFrame) -> DataFrame:
         .when(F.col("sub_end") < F.col("sub_start"), F.lit("reversed"))
     )
     return current.select("user_id", "sub_start", "sub_end", kind.alias("kind")).filter(F.col("kind").isNotNull())
-
-
-def upsert_newest_load(rows: DataFrame) -> DataFrame:
-    """Merge each lookup's newest load into the keyed table of its earlier loads.
-
-    One row per (lookup, stored_key) after the merge with ``change``:
-    'insert' (new key), 'update' (value changed), 'same' (rewritten with equal
-    value) or 'keep' (absent from the newest load).
-    """
-    newest = rows.groupBy("lookup").agg(F.max("load_id").alias("newest_load"))
-    tagged = rows.join(F.broadcast(newest), "lookup")  # one row per lookup: at most four rows
-    is_new = F.col("load_id") == F.col("newest_load")
-    latest = F.struct("value", "value2", "load_id")
-    order = F.struct("load_id", "line_no")
-    merged = tagged.groupBy("lookup", "stored_key").agg(
-        F.max_by(latest, order).alias("after"),
-        F.max_by(F.when(~is_new, latest), F.when(~is_new, order)).alias("before"),
-        F.max(is_new.cast("int")).alias("in_newest"),
-    )
-    change = (
-        F.when(F.col("in_newest") == 0, F.lit("keep"))
-        .when(F.col("before").isNull(), F.lit("insert"))
-        .when(
-            (F.col("before.value") == F.col("after.value"))
-            & F.col("before.value2").eqNullSafe(F.col("after.value2")),
-            F.lit("same"),
-        )
-        .otherwise(F.lit("update"))
-    )
-    return merged.select(
-        "lookup",
-        "stored_key",
-        F.col("after.value").alias("value"),
-        F.col("after.value2").alias("value2"),
-        F.col("after.load_id").alias("load_id"),
-        change.alias("change"),
-    )
