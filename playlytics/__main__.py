@@ -63,6 +63,8 @@ def main(argv: list[str] | None = None) -> int:
         stamp,
         CORRECTED if args.corrected else FAITHFUL,
     )
+    for row in result.feed_counts.collect():
+        print(f"plays kept from {row['source']}\t{row['n_rows']}")
     failed = 0
     for row in result.status.collect():
         print(f"{row['output']}_{stamp}\t{row['status']}\t{row['row_count']}")

@@ -40,6 +40,7 @@ def test_refresh_then_report_run(spark, scratch_dir, capsys):
     printed = capsys.readouterr().out
     assert code == 0, printed
     assert "MusicDataAllRecords_" in printed and "\tok\t2" in printed
+    assert "plays kept from web\t1" in printed and "plays kept from mobile\t1" in printed
     (stamp,) = os.listdir(out)
     reports = sorted(os.listdir(os.path.join(out, stamp, "reports")))
     assert len(reports) == 6
