@@ -3,9 +3,10 @@
 Users are linked to the artists they follow.  Components are found by
 iterative minimum-label propagation on the bipartite graph, entirely with
 DataFrame aggregations and joins: each round, an artist takes the smallest
-label of its followers and a user the smallest label among its artists (its
-own included).  Rounds repeat until no user label changes, so the result is
-exact however long the chains are.  Each round's labels are checkpointed to
+label of its followers, a user the smallest label among its artists (its own
+included), and then the label of the user its label names (pointer jumping,
+which shortens long chains).  Rounds repeat until no user label changes, so
+the result is exact however long the chains are.  Each round's labels are checkpointed to
 the shared checkpoint folder, which cuts the lineage (a lost executor
 recomputes one round, not all of them).  A hugely followed artist is only a
 hot key of a ``min`` aggregation, which Spark pre-aggregates per task.
@@ -35,13 +36,21 @@ def connected_users(edges: DataFrame) -> DataFrame:
         proposed = (
             edges.join(artist_labels, "artist_id").groupBy("user_id").agg(F.min("artist_label").alias("proposed"))
         )
+        stepped = labels.join(proposed, "user_id", "left").select(
+            "user_id", F.col("label").alias("before"), F.least("label", F.coalesce("proposed", "label")).alias("label")
+        )
+        # Pointer jumping: also take the label of the user one's label names.
+        # Labels stay ids of users in the same component and only decrease, so
+        # the result is unchanged while long chains need far fewer rounds.
+        named = stepped.select(F.col("user_id").alias("label"), F.col("label").alias("label_of_label"))
         updated = (
-            labels.join(proposed, "user_id", "left")
+            stepped.join(named, "label", "left")
             .select(
                 "user_id",
-                F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                (F.coalesce("proposed", "label") < F.col("label")).alias("changed"),
+                F.least("label", F.coalesce("label_of_label", "label")).alias("label"),
+                "before",
             )
+            .withColumn("changed", F.col("label") < F.col("before"))
             .checkpoint()
         )
         labels = updated.select("user_id", "label")

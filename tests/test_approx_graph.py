@@ -137,3 +137,19 @@ def test_similar_artists_exact_for_any_heavy_threshold(spark, data_set, heavy_af
     base = DATA_SETS[data_set]
     got = similar_artists(enriched(spark, base, CORRECTED), heavy_after=heavy_after)
     assert_same(got, base, S.SIMILAR_ARTISTS_SQL)
+
+
+def test_listener_communities_on_a_long_chain(spark):
+    from playlytics.operators.graph import listener_communities
+    from playlytics.operators.lookups import follows_current
+
+    n = 40
+    # Made-up follow lists: U00 - A00 - U01 - A01 - ... a chain of 40 users, plus a
+    # separate pair, a user with an empty list and one with separators only.
+    rows = [(f"U{i:02d}", f"A{i:02d}&A{i + 1:02d}" if i < n - 1 else f"A{i:02d}", 1, i) for i in range(n)]
+    rows[0] = ("U00", "A00&A01&", 1, 0)
+    rows += [("X1", "B1", 1, 100), ("X2", "B1&&", 1, 101), ("Y", "", 1, 102), ("Z", "&&", 1, 103)]
+    df = spark.createDataFrame(rows, "user_id string, artist_ids string, load_id bigint, line_no bigint")
+    got = {r.user_id: (r.community, r.community_size) for r in listener_communities(follows_current(df)).collect()}
+    want = {f"U{i:02d}": ("U00", n) for i in range(n)} | {"X1": ("X1", 2), "X2": ("X1", 2)}
+    assert got == want
