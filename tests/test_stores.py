@@ -140,3 +140,19 @@ def test_merging_the_same_load_twice_changes_nothing(spark, scratch_dir):
     assert not any(r[5] in ("insert", "update") for r in again)
     in_load = {r.stored_key for r in rows.filter(F.col("load_id") == newest).select("stored_key").collect()}
     assert all((r[5] == "keep") == (r[1] not in in_load) for r in first)
+
+
+def test_lookup_files_follow_the_column_spec(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "lookups", "lookup=station_geo", "load_id=1")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "lines.txt"), "w") as f:
+        f.write("ST1,X,extra\nST2,Y\n")
+    root = os.path.join(scratch_dir, "lookups")
+    assert _rows(read_lookup_files(spark, root)) == [("station_geo", 1, 1, "ST1", "X", None), ("station_geo", 1, 2, "ST2", "Y", None)]
+    # With a two-value spec the second line is too short.
+    with pytest.raises(Exception, match="short lookup line"):
+        read_lookup_files(spark, root, {"station_geo": 2}).collect()
+    with pytest.raises(Exception, match="no column spec"):
+        read_lookup_files(spark, root, {"song_artist": 1}).collect()
+    with pytest.raises(ValueError):
+        read_lookup_files(spark, root, {"station_geo": 3})
