@@ -1,0 +1,31 @@
+"""Connected components of a graph held in a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playlytics.llm.storage import stored
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Label the nodes of ``edges`` (``a``, ``b``): one row ``node``, ``label`` per node.
+
+    Nodes of one component share a label, itself one of its nodes.  Each round
+    gives every node an order by a fresh hash, merges it into its first neighbour
+    (or itself) in that order, and goes on with the links between merged nodes.
+    A constant share of the nodes disappears per round, so a large component
+    shrinks instead of gathering in one task.
+    """
+    both = edges.where("a <> b").select("a", "b").union(edges.where("a <> b").select("b", "a"))
+    links = stored(both.distinct(), "component-links")
+    labels, level = links.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")), 0
+    while not links.isEmpty():
+        by_hash = {c: F.struct(F.xxhash64(c, F.lit(level)).alias("hash"), F.col(c).alias("node")) for c in "ab"}
+        first = links.groupBy("a").agg(F.min(by_hash["b"]).alias("first"))
+        merged = stored(first.select("a", F.least(by_hash["a"], "first")["node"].alias("into")), "component-merges")
+        labels = labels.join(merged.select(F.col("a").alias("label"), "into"), "label", "left").select("node", F.coalesce("into", "label").alias("label"))
+        one_end = links.join(merged, "a").select(F.col("into").alias("x"), F.col("b").alias("a"))
+        links = stored(one_end.join(merged, "a").select(F.col("x").alias("a"), F.col("into").alias("b")).where("a <> b").distinct(), "component-links")
+        level += 1
+    return labels
