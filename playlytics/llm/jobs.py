@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from playlytics.llm.mixing import mix_documents
 from playlytics.llm.packing import packed_documents
+from playlytics.llm.page_text import main_texts
 from playlytics.llm.quality_lines import judge_documents, train_line_field
+from playlytics.llm.repeated_text import remove_repeats
 from playlytics.llm.secret_scan import scan_secrets
 from playlytics.llm.sharding import hilbert_shards
 from playlytics.llm.simhash import near_duplicate_groups
@@ -23,6 +25,17 @@ SHARDS = 8
 QUERY_EVERY = 50
 
 
+def page_texts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page, without menus, notices, adverts and comments."""
+    return main_texts(read_corpus_table(spark, base_dir, "pages"))
+
+
+def repeated_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what remains."""
+    cleaned = remove_repeats(read_corpus_table(spark, base_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def secret_findings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every secret in the documents: its place, its SHA-256 in place of the secret, and the forest's chance."""
     found = scan_secrets(read_corpus_table(spark, base_dir, "documents"))

@@ -196,14 +196,15 @@ def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def packed_documents(documents: DataFrame, vocabulary: str | None = None, capacity: int = 1024) -> DataFrame:
-    """Pack every document: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
+def packed_documents(documents: DataFrame, vocabulary: str | None = None, capacity: int = 1024, with_ids: bool = False) -> DataFrame:
+    """Pack every document: doc_id, piece, start, length, ids_crc32, sequence_id, offset, and ``ids`` on request.
 
     Null and empty texts are one end id; repeated rows are packed each; an empty
     table gives an empty result.
     """
-    pieces = token_pieces(documents, vocabulary or vocabulary_file(), capacity)
-    return pack_pieces(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces"), capacity)
+    pieces = token_pieces(documents, vocabulary or vocabulary_file(), capacity).withColumn("ids_crc32", F.crc32("ids"))
+    packed = pack_pieces(stored(pieces if with_ids else pieces.drop("ids"), "token-pieces"), capacity)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * with_ids)
 
 
 def training_sequences(pieces: DataFrame) -> DataFrame:
