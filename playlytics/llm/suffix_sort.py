@@ -9,6 +9,7 @@ branching bytes alone and comparing each suffix once with a single other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -76,8 +77,7 @@ def sorted_classes(data: bytes, starts: np.ndarray, depth: int, shallow: int = 6
         begins[tied[1:]] |= key[1:] != key[:-1]
         alone = begins[tied] & np.append(begins[tied[1:]], True)
         tied = tied[~alone]
-    firsts = np.flatnonzero(begins[tied])
-    for a, b in zip(firsts.tolist(), [*firsts[1:].tolist(), len(tied)], strict=True):
+    for a, b in pairwise([*np.flatnonzero(begins[tied]).tolist(), len(tied)]):
         members = order[tied[a:b]].tolist()
         offsets = starts[members].tolist()
         trie = BlindTrie(data[offsets[0] + shallow : offsets[0] + depth], members[0])
