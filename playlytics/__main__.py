@@ -69,6 +69,8 @@ def main(argv: list[str] | None = None) -> int:
     for row in result.status.collect():
         print(f"{row['output']}_{stamp}\t{row['status']}\t{row['row_count']}")
         failed += row["status"] != "ok"
+    for name, reason in result.errors.items():
+        print(f"{name}_{stamp} failed: {reason}", file=sys.stderr)
     return 1 if failed else 0
 
 

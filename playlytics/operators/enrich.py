@@ -1,12 +1,12 @@
 """Enrich conformed plays: repair geo and artist, flag follower, subscriber, validity.
 
-Four left equi-joins against lookups already reduced to one row per key, so
-the play count never changes.  The join strategy is left to Spark: a lookup
-whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` is
-broadcast (the station lookup always is), a larger one is joined by shuffle,
-and adaptive execution re-plans from measured sizes and splits skewed keys
-(a shared account, the blank user).  The two per-user joins share one shuffle
-of the plays because both are keyed by ``user_id``.
+Three left equi-joins against lookups already reduced to one row per key, so
+the play count never changes; follows and subscriptions are joined together, by
+user.  The join strategy is left to Spark: a lookup whose size is under
+``spark.sql.autoBroadcastJoinThreshold`` is broadcast, a larger one is joined by
+shuffle.  Adaptive execution then splits hot keys (a shared account, the blank
+user) when the lookups are stored tables (``CurrentLookups.stored``); it cannot
+when they are aggregated within the same query.
 
 Invalid plays stay; ``invalid_reason`` names the first rule a play fails.
 """
@@ -65,16 +65,16 @@ def enrich_plays(plays: DataFrame, lookups: CurrentLookups, profile: Profile = F
     milliseconds when the profile normalises units.
     """
     scale = 1000 if profile.normalize_units else 1
-    subs = lookups.subscriptions.select(
+    users = lookups.per_user().select(
         "user_id",
+        "follows",
         (F.col("sub_start") * scale).alias("_sub_start"),
         (F.col("sub_end") * scale).alias("_sub_end"),
     )
     joined = (
         plays.join(lookups.station_geo, "station_id", "left")
         .join(lookups.song_artist, "song_id", "left")
-        .join(lookups.follows, "user_id", "left")
-        .join(subs, "user_id", "left")
+        .join(users, "user_id", "left")
     )
     has_interval = ~((F.col("_sub_start") == 0) & (F.col("_sub_end") == 0))
     within = (F.col("_sub_start") <= F.col("start_ts")) & (F.col("start_ts") <= F.col("_sub_end"))

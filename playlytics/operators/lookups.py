@@ -147,6 +147,29 @@ class CurrentLookups:
     song_artist: DataFrame  # song_id, lookup_artist_id
     follows: DataFrame  # user_id, follows (array)
     subscriptions: DataFrame  # user_id, sub_start, sub_end
+    listeners: DataFrame | None = None  # user_id, follows, sub_start, sub_end; one row per user of either lookup
+
+    def per_user(self) -> DataFrame:
+        """Follows and subscription bounds side by side, so that plays join once by user."""
+        if self.listeners is not None:
+            return self.listeners
+        return self.follows.join(self.subscriptions, "user_id", "full")
+
+    def stored(self, path: str) -> CurrentLookups:
+        """Write the reduced lookups under ``path`` and return them as stored tables."""
+
+        def table(name: str, rows: DataFrame) -> DataFrame:
+            rows.write.parquet(f"{path}/{name}")
+            return rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/{name}")
+
+        listeners = table("listeners", self.per_user())
+        return CurrentLookups(
+            table("station_geo", self.station_geo),
+            table("song_artist", self.song_artist),
+            listeners.select("user_id", "follows").where("follows IS NOT NULL"),
+            listeners.select("user_id", "sub_start", "sub_end").where("sub_start IS NOT NULL"),
+            listeners,
+        )
 
     @classmethod
     def from_loads(

@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.operators.enrich import enrich_plays
 from playlytics.operators.lookups import CurrentLookups
+from playlytics.plans.workspace import fresh_subdir
 from playlytics.profile import CORRECTED, FAITHFUL, Profile
 from playlytics.sources.feeds import conform_plays
-from playlytics.sources.tables import PlaySources
+from playlytics.sources.tables import FEED_TABLES, LOOKUP_TABLES, read_table
 
 
 def plays(spark: SparkSession, base_dir: str, profile: Profile = FAITHFUL) -> DataFrame:
     """Conformed plays of both stored feeds (with ``arrived_at``)."""
-    src = PlaySources.load(spark, base_dir)
-    return conform_plays(src.web_records, src.mobile_lines, profile)
+    return conform_plays(*(read_table(spark, base_dir, name) for name in FEED_TABLES), profile)
 
 
 def current_lookups(spark: SparkSession, base_dir: str) -> CurrentLookups:
-    src = PlaySources.load(spark, base_dir)
-    return CurrentLookups.from_loads(src.station_geo, src.song_artist, src.user_artists, src.subscriptions)
+    """The current lookups as stored tables of one row per key.
+
+    Stored, because adaptive execution splits a hot key of the plays only when the
+    other side of the join is a plain scan and not an aggregation.
+    """
+    reduced = CurrentLookups.from_loads(*(read_table(spark, base_dir, name) for name in LOOKUP_TABLES))
+    return reduced.stored(fresh_subdir(spark, "current_lookups"))
 
 
 def enriched(spark: SparkSession, base_dir: str, profile: Profile = FAITHFUL) -> DataFrame:

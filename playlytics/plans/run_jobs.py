@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.operators import reports
 from playlytics.operators.enrich import ENRICHED_COLUMNS
-from playlytics.plans.batch import report_suite
+from playlytics.plans.batch import report_suite, store_enriched
 from playlytics.plans.inputs import enriched
 from playlytics.plans.stores import write_daily_partitions
 from playlytics.plans.workspace import fresh_subdir, new_run_stamp
@@ -26,8 +26,8 @@ def report_suite_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_csv_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the five reports as headed CSV folders and read them back in file order."""
-    plays = enriched(spark, base_dir, FAITHFUL)
     base = fresh_subdir(spark, "report_csv")
+    plays = store_enriched(enriched(spark, base_dir, FAITHFUL), f"{base}/enriched_plays")
     stamp = new_run_stamp()
     out = None
     for name, build in reports.REPORTS.items():

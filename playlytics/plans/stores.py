@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlytics.functions import cut_key, follow_list, utc_date
+from playlytics.functions import cut_key, digits_to_long, follow_list, utc_date
 from playlytics.operators.lookups import LOOKUP_SPECS, CurrentLookups
 
 SNAPSHOT_SCHEMA = T.StructType(
@@ -124,7 +124,8 @@ def write_daily_partitions(enriched: DataFrame, path: str) -> DataFrame:
         .partitionBy("day")
         .parquet(path)
     )
-    return enriched.sparkSession.read.parquet(path)
+    # A fixed schema: ``day`` stays a date even when every play is undated.
+    return enriched.sparkSession.read.schema(with_day.schema).parquet(path)
 
 
 def current_lookups_from_store(spark: SparkSession, store: str) -> CurrentLookups:
@@ -142,8 +143,8 @@ def current_lookups_from_store(spark: SparkSession, store: str) -> CurrentLookup
         "user_id", follow_list("artist_ids").alias("follows")
     )
     bound = F.struct(
-        F.coalesce(F.col("value").try_cast("bigint"), F.lit(0)).alias("sub_start"),
-        F.coalesce(F.col("value2").try_cast("bigint"), F.lit(0)).alias("sub_end"),
+        F.coalesce(digits_to_long("value", "subscription start"), F.lit(0)).alias("sub_start"),
+        F.coalesce(digits_to_long("value2", "subscription end"), F.lit(0)).alias("sub_end"),
     )
     subs = (
         tables["subscriptions"]

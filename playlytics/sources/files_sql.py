@@ -15,13 +15,13 @@ WEB_PLAY_FIELDS_SQL = _F + f"SELECT {_FIELDS} FROM plays WHERE source = 'web'"
 MOBILE_PLAY_FIELDS_SQL = _F + f"SELECT {_FIELDS} FROM plays WHERE source = 'mobile'"
 
 LOOKUP_FILE_ROWS_SQL = """
-SELECT DISTINCT 'station_geo' AS lookup, load_id, line_no, station_id AS stored_key, geo_cd AS value,
+SELECT 'station_geo' AS lookup, load_id, line_no, station_id AS stored_key, geo_cd AS value,
        NULL::VARCHAR AS value2 FROM station_geo
 UNION ALL
-SELECT DISTINCT 'song_artist', load_id, line_no, song_id, artist_id, NULL FROM song_artist
+SELECT 'song_artist', load_id, line_no, song_id, artist_id, NULL FROM song_artist
 UNION ALL
-SELECT DISTINCT 'user_artists', load_id, line_no, user_id, artist_ids, NULL FROM user_artists
+SELECT 'user_artists', load_id, line_no, user_id, artist_ids, NULL FROM user_artists
 UNION ALL
-SELECT DISTINCT 'subscriptions', load_id, line_no, user_id, coalesce(CAST(sub_start AS VARCHAR), ''),
+SELECT 'subscriptions', load_id, line_no, user_id, coalesce(CAST(sub_start AS VARCHAR), ''),
        coalesce(CAST(sub_end AS VARCHAR), '') FROM subscriptions
 """

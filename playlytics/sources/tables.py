@@ -69,20 +69,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A feed stored as a few large row groups is read by a few tasks, which
-    would then parse every play alone.  Checking the planned split count is
-    free; a large input (many splits) is returned unchanged, so this never
-    adds a shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 @dataclass(frozen=True)
 class PlaySources:
     """The six input tables of one data set."""
@@ -96,5 +82,4 @@ class PlaySources:
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> PlaySources:
-        feeds = [spread_small_scan(read_table(spark, base_dir, n)) for n in FEED_TABLES]
-        return cls(*feeds, *(read_table(spark, base_dir, n) for n in LOOKUP_TABLES))
+        return cls(*(read_table(spark, base_dir, name) for name in FEED_TABLES + LOOKUP_TABLES))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from playlytics.operators import reports
 from playlytics.plans import analytics_jobs, report_jobs
+from playlytics.plans.inputs import enriched
 from tests.oracle import DATA_SETS
 
 BASE = DATA_SETS["sf0.001"]
@@ -28,12 +30,13 @@ def test_no_python_rows_and_no_pairing_of_all_rows(spark, job):
 
 
 @pytest.mark.parametrize(
-    "job",
-    [report_jobs.top_stations_job, report_jobs.top_connected_artists_job, report_jobs.top_revenue_songs_job,
-     report_jobs.top_unsubscribed_users_job],
+    "report",
+    [reports.top_stations, reports.top_connected_artists, reports.top_revenue_songs, reports.top_unsubscribed_users],
 )
-def test_top_reports_are_bounded_sorts(spark, job):
-    assert "TakeOrderedAndProject" in _plan(job(spark, BASE))
+def test_top_reports_are_bounded_sorts(spark, report):
+    plan = _plan(report(enriched(spark, BASE)))
+    assert "TakeOrderedAndProject" in plan
+    assert not [f for f in FORBIDDEN if f in plan]
 
 
 @pytest.mark.parametrize(

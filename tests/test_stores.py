@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,12 +122,35 @@ def test_report_csv_round_trip_keeps_blank_keys_and_order(spark, scratch_dir):
 
 
 def test_top_stations_plan_is_bounded_and_udf_free(spark):
-    plan = report_jobs.top_stations_job(spark, BASE)._jdf.queryExecution().executedPlan().toString()
+    plan = reports.top_stations(enriched(spark, BASE))._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_report_csv_keeps_spaces_breaks_quotes_and_backslashes(spark, scratch_dir):
+    keys = [" ST1", "ST1 ", "a\nb", "a\r\nb", 'say "x"', "back\\slash", "a,b", "", "\t"]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "Station_id string, total_music_count long").coalesce(1)
+    back = read_report_csv(spark, write_report_csv(df, scratch_dir, "Odd", "1"), "Odd").orderBy("rank").collect()
+    assert [r["report_key"] for r in back] == keys
+
+
+def test_export_of_odd_plays_reads_back_unchanged(spark):
+    odd = os.path.join(os.path.dirname(BASE), "odd")
+    written = report_jobs.all_records_export_job(spark, odd)
+    assert Counter(map(tuple, written.collect())) == Counter(map(tuple, reports.all_records(enriched(spark, odd)).collect()))
+
+
+def test_failed_outputs_carry_their_reason(spark, scratch_dir):
+    def broken(plays):
+        raise ValueError("no such column")
+
+    outputs = (("Broken", broken), (reports.TOP_STATIONS, reports.top_stations))
+    result = report_suite(enriched(spark, BASE), scratch_dir, "1", outputs)
+    assert {r["output"]: r["status"] for r in result.status.collect()} == {"Broken": "failed", reports.TOP_STATIONS: "ok"}
+    assert result.errors == {"Broken": "ValueError: no such column"}
+
+
 def test_merging_the_same_load_twice_changes_nothing(spark, scratch_dir):
     from playlytics.plans.stores import apply_loads, upsert_with_changes
 
