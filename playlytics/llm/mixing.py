@@ -2,8 +2,9 @@
 
 Token counts are summed per cell of source, language and topic.  Raking scales
 the cells in turn until their sums per source, per language and per topic match
-the target shares, and the scale of a cell, relative to the largest, is the chance
-that one of its documents is kept.
+the target shares of the tokens to keep.  The scale of a cell is the chance that
+one of its documents is kept; it cannot exceed one, so a source too small for its
+target is kept whole.
 
 Topics come from clusters of hashed word counts.  Only the centres are fitted on
 a bounded sample of documents (``TopicSample``); every document is assigned.
@@ -103,25 +104,27 @@ def with_topics(documents: DataFrame, centres: np.ndarray) -> DataFrame:
     return texts.mapInArrow(assigned, T.StructType([texts.schema["document"], T.StructField("topic", T.IntegerType()), T.StructField("tokens", T.LongType())]))
 
 
-def rake(tokens: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray], rounds: int = 1000, tolerance: float = 1e-6) -> np.ndarray:
-    """Scale per cell so that the scaled tokens meet the target shares of every grouping.
+def rake(
+    tokens: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray], keep: float = 0.5, rounds: int = 300, tolerance: float = 1e-6
+) -> np.ndarray:
+    """Chance per cell so that the kept tokens meet the target shares of every grouping.
 
     ``groups`` number each cell's group per dimension; ``targets`` are shares that
-    sum to one.  Stops when all shares are within ``tolerance``.
+    sum to one, of the share ``keep`` of all tokens.  Stops when no chance moves by
+    more than ``tolerance`` in a round.
     """
-    scale, total = np.ones(len(tokens)), tokens.sum()
+    chance, wanted = np.full(len(tokens), keep), keep * tokens.sum()
     for _ in range(rounds):
-        worst = 0.0
+        before = chance
         for group, target in zip(groups, targets, strict=True):
-            now = np.bincount(group, tokens * scale, len(target)) / total
-            worst = max(worst, np.abs(now - target).max())
-            scale = scale * np.divide(target, now, out=np.zeros_like(target), where=now > 0)[group]
-        if worst < tolerance:
+            now = np.bincount(group, tokens * chance, len(target)) / wanted
+            chance = np.minimum(1.0, chance * np.divide(target, now, out=np.zeros_like(target), where=now > 0)[group])
+        if np.abs(chance - before).max() < tolerance:
             break
-    return scale
+    return chance
 
 
-def keep_chances(cells: list[tuple], targets: MixTargets, explicit: dict[str, dict] | None = None) -> list[float]:
+def keep_chances(cells: list[tuple], targets: MixTargets, explicit: dict[str, dict] | None = None, keep: float = 0.5) -> list[float]:
     """Chance to keep a document of each cell (source, lang, topic, tokens)."""
     tokens = np.array([c[3] for c in cells], float)
     if not tokens.sum():
@@ -138,8 +141,7 @@ def keep_chances(cells: list[tuple], targets: MixTargets, explicit: dict[str, di
             wanted = np.where(present > 0, np.maximum(present, 1e-300) ** getattr(targets, name), 0.0)
         groups.append(group)
         shares.append(wanted / wanted.sum())
-    scale = rake(tokens, groups, shares)
-    return list(np.where(tokens > 0, scale / scale[tokens > 0].max(), 1.0))
+    return list(np.where(tokens > 0, rake(tokens, groups, shares, keep), 1.0))
 
 
 def chance_number(key: Column, seed: int = 0) -> Column:
@@ -152,13 +154,14 @@ def mix_documents(
     targets: MixTargets = MixTargets(),
     explicit: dict[str, dict] | None = None,
     sample: TopicSample = TopicSample(),
+    keep: float = 0.5,
     seed: int = 0,
     max_cells: int = 1_000_000,
 ) -> DataFrame:
     """Sample ``documents`` to the target mix: struct ``document``, ``topic``, ``tokens``, ``chance``.
 
     ``explicit`` gives target shares per value for a dimension, instead of the
-    powers in ``targets``.  A null source or language is a value of its own.
+    powers in ``targets``; ``keep`` is the share of all tokens to keep.  A null source or language is a value of its own.
     Repeated rows are kept or left together; rows without words stay.  The cells
     are raked on the driver: more than ``max_cells`` raise an error, and sources
     should then be grouped first.
@@ -168,7 +171,7 @@ def mix_documents(
     cells = [tuple(r) for r in placed.groupBy(*keys).agg(F.sum("tokens").alias("tokens")).limit(max_cells + 1).collect()]
     if len(cells) > max_cells:
         raise ValueError(f"over {max_cells} cells of source, language and topic; group the sources first")
-    chances = [(*c[:3], float(p)) for c, p in zip(cells, keep_chances(cells, targets, explicit), strict=True)]
+    chances = [(*c[:3], float(p)) for c, p in zip(cells, keep_chances(cells, targets, explicit, keep), strict=True)]
     types = {f.name: f.dataType for f in placed.schema["document"].dataType}
     schema = T.StructType([T.StructField("source", types["source"]), T.StructField("lang", types["lang"]), T.StructField("of_topic", T.IntegerType()), T.StructField("chance", T.DoubleType())])
     table = documents.sparkSession.createDataFrame(chances, schema)

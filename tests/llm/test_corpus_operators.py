@@ -237,7 +237,9 @@ def test_top_products_equal_brute_force(spark, rows):
 def test_raking_meets_all_targets():
     tokens = np.array([10.0, 20, 30, 40])
     groups, targets = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], [np.array([0.5, 0.5]), np.array([0.2, 0.8])]
-    scaled = tokens * rake(tokens, groups, targets)
+    chances = rake(tokens, groups, targets)
+    scaled = tokens * chances
+    assert np.isclose(scaled.sum(), 50, atol=1e-3) and chances.max() <= 1
     for group, target in zip(groups, targets, strict=True):
         assert np.allclose(np.bincount(group, scaled) / scaled.sum(), target, atol=1e-5)
     assert keep_chances([(None, "en", 0, 0)], MixTargets()) == [1.0]
