@@ -122,7 +122,7 @@ def test_dominance_reduction_keeps_an_optimal_packing():
         assert all(sum(s * n for s, n in p.items) <= 12 for p in packed)
 
 
-def test_vocabulary_files_agree_on_pieces_without_text(spark):
+def test_texts_without_words_are_one_end_id(spark):
     assert [r["length"] for r in token_pieces(documents(spark, [None, ""]), vocabulary_file()).collect()] == [1, 1]
 
 
