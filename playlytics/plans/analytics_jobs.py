@@ -135,6 +135,10 @@ def listening_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rankings.listening_sessions(_corrected(spark, base_dir))
 
 
+def session_length_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rankings.session_length_quantiles(_corrected(spark, base_dir))
+
+
 def duplicate_plays_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return duplicates.duplicate_plays(plays(spark, base_dir, FAITHFUL))
 
