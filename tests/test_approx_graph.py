@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -127,18 +127,30 @@ def test_artist_co_listening_widens_to_an_exact_answer(spark, data_set):
     assert_same(got, base, S.ARTIST_CO_LISTENING_SQL.replace("LIMIT 100", "LIMIT 40"), ordered=True)
 
 
-@pytest.mark.parametrize("heavy_after", [2, 5, 40])
+@pytest.mark.parametrize("block_artists", [3, 64])
 @pytest.mark.parametrize("data_set", sorted(DATA_SETS))
-def test_similar_artists_exact_for_any_heavy_threshold(spark, data_set, heavy_after):
+def test_similar_artists_exact_for_any_block_size(spark, data_set, block_artists):
     from playlytics.operators.co_listening import similar_artists
     from playlytics.plans.inputs import enriched
     from playlytics.profile import CORRECTED
 
     base = DATA_SETS[data_set]
-    got = similar_artists(enriched(spark, base, CORRECTED), heavy_after=heavy_after)
+    got = similar_artists(enriched(spark, base, CORRECTED), block_artists=block_artists)
     assert_same(got, base, S.SIMILAR_ARTISTS_SQL)
 
 
+def test_shared_listeners_with_many_heavy_listeners(spark):
+    from itertools import combinations
+
+    from playlytics.operators.co_listening import shared_listeners
+
+    # Made-up listeners of 100 artists each, every one with a different set.
+    sets = {f"U{u}": [f"A{(u * 7 + i * (u % 3 + 1)) % 307:03d}" for i in range(100)] for u in range(12)} | {"V": ["A001"]}
+    want = Counter(pair for artists in sets.values() for pair in combinations(sorted(artists), 2))
+    pairs = spark.createDataFrame([(u, a) for u, artists in sets.items() for a in artists], "user_id string, artist_id string")
+    assert {(r.artist_a, r.artist_b): r.n_users for r in shared_listeners(pairs, 16).collect()} == want
+
+
 def test_listener_communities_on_a_long_chain(spark):
     from playlytics.operators.graph import listener_communities
     from playlytics.operators.lookups import follows_current

@@ -5,14 +5,14 @@ from __future__ import annotations
 import pytest
 
 from playlytics.operators import reports
-from playlytics.plans import analytics_jobs, report_jobs
+from playlytics.plans import analytics_jobs, model_jobs, report_jobs
 from playlytics.plans.inputs import enriched
 from tests.oracle import DATA_SETS
 
 BASE = DATA_SETS["sf0.001"]
 JOBS = [
     getattr(module, name)
-    for module in (report_jobs, analytics_jobs)
+    for module in (report_jobs, analytics_jobs, model_jobs)
     for name in sorted(dir(module))
     if name.endswith("_job") and name != "listener_communities_job"
 ]
