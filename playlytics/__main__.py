@@ -1,16 +1,21 @@
-"""Command line: refresh the keyed lookups, or run the batch report job.
+"""Command line: refresh the keyed lookups, or run the report job on all or on new feed files.
 
-    python -m playlytics refresh-lookups --loads <folder> --store <folder>
+    python -m playlytics refresh-lookups --loads <folder> --store <folder> [--lookup <name>=<value fields> ...]
     python -m playlytics report-run --web <folder> --mobile <folder> --store <folder> --out <folder> [--corrected]
+    python -m playlytics incremental-run --web <folder> --mobile <folder> --store <folder> --out <folder> [--corrected]
 
 ``refresh-lookups`` reads lookup load files laid out as
 ``<loads>/lookup=<name>/load_id=<n>/*.txt`` and merges them into the keyed
-tables under ``--store`` (created when absent).  ``report-run`` reads the web
+tables under ``--store`` (created when absent); ``--lookup`` names other lookups
+than the four known ones, with one or two value fields each.  ``report-run`` reads the web
 XML and mobile text files, enriches them against the keyed tables and writes
 the export and the five reports under ``<out>/<run stamp>/reports``; it
 prints one line per output and exits non-zero if any output failed.
+``incremental-run`` takes only files that landed since its last call with the
+same ``--out``: it adds their plays to ``<out>/store`` and writes their reports
+under ``<out>/runs/run=<n>/reports``.
 
-Both need ``spark.checkpoint.dir`` to name a folder every executor can reach
+All need ``spark.checkpoint.dir`` to name a folder every executor can reach
 (pass it with ``--conf`` to ``spark-submit``, or set it in the cluster's
 defaults).
 """
@@ -26,7 +31,8 @@ from playlytics.plans.batch import batch_report_run
 from playlytics.plans.stores import current_lookups_from_store, refresh_lookups
 from playlytics.plans.workspace import new_run_stamp, shared_dir
 from playlytics.profile import CORRECTED, FAITHFUL
-from playlytics.sources.files import read_lookup_files
+from playlytics.sources.files import LOOKUP_VALUE_FIELDS, read_lookup_files
+from playlytics.streaming.jobs import run_incremental_file_reports
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -35,12 +41,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh = sub.add_parser("refresh-lookups", help="merge lookup load files into the keyed tables")
     refresh.add_argument("--loads", required=True)
     refresh.add_argument("--store", required=True)
-    run = sub.add_parser("report-run", help="enrich the feed files and write the export and five reports")
-    run.add_argument("--web", required=True)
-    run.add_argument("--mobile", required=True)
-    run.add_argument("--store", required=True)
-    run.add_argument("--out", required=True)
-    run.add_argument("--corrected", action="store_true", help="one time unit and no lines lost to a blank last field")
+    refresh.add_argument("--lookup", action="append", metavar="NAME=FIELDS", help="a lookup and its number of value fields")
+    for command, files in (("report-run", "the feed files"), ("incremental-run", "newly landed feed files")):
+        run = sub.add_parser(command, help=f"enrich {files} and write the export and five reports")
+        run.add_argument("--web", required=True)
+        run.add_argument("--mobile", required=True)
+        run.add_argument("--store", required=True)
+        run.add_argument("--out", required=True)
+        run.add_argument("--corrected", action="store_true", help="one time unit and no lines lost to a blank last field")
     return parser
 
 
@@ -49,10 +57,18 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"playlytics {args.command}").getOrCreate()
     shared_dir(spark)  # fail early when no shared folder is configured
     if args.command == "refresh-lookups":
-        tables = refresh_lookups(spark, args.store, read_lookup_files(spark, args.loads))
+        named = {name: int(fields) for name, fields in (entry.split("=", 1) for entry in args.lookup or ())}
+        spec = named or LOOKUP_VALUE_FIELDS
+        tables = refresh_lookups(spark, args.store, read_lookup_files(spark, args.loads, spec), spec)
         for row in tables.groupBy("lookup").count().orderBy("lookup").collect():
             print(f"{row['lookup']}\t{row['count']} keys")
         return 0
+    profile = CORRECTED if args.corrected else FAITHFUL
+    if args.command == "incremental-run":
+        lookups = current_lookups_from_store(spark, args.store)
+        plays = run_incremental_file_reports(spark, args.web, args.mobile, lookups, args.out.rstrip("/"), profile)
+        print(f"plays in the store\t{plays.count()}")
+        return 0
     stamp = new_run_stamp()
     result = batch_report_run(
         spark,
@@ -61,7 +77,7 @@ def main(argv: list[str] | None = None) -> int:
         current_lookups_from_store(spark, args.store),
         f"{args.out.rstrip('/')}/{stamp}",
         stamp,
-        CORRECTED if args.corrected else FAITHFUL,
+        profile,
     )
     for row in result.feed_counts.collect():
         print(f"plays kept from {row['source']}\t{row['n_rows']}")

@@ -14,6 +14,8 @@ partition overwrite, so a rerun replaces exactly the days it holds.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,8 +60,6 @@ def read_keyed_table(spark: SparkSession, store: str, lookup: str, create: bool
     A missing table is an error unless ``create`` is set, in which case it
     reads as empty (the table is created by the next write).
     """
-    if lookup not in LOOKUP_SPECS:
-        raise ValueError(f"unknown lookup {lookup!r}")
     snapshots = _complete_snapshots(spark, f"{store}/{lookup}")
     if not snapshots:
         if create:
@@ -88,14 +88,15 @@ def apply_loads(spark: SparkSession, store: str, lookup: str, load_rows: DataFra
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(target)
 
 
-def refresh_lookups(spark: SparkSession, store: str, load_rows: DataFrame) -> DataFrame:
-    """Apply load rows of all four lookups (long form with ``lookup``) to their keyed tables.
+def refresh_lookups(spark: SparkSession, store: str, load_rows: DataFrame, lookups: Iterable[str] = tuple(LOOKUP_SPECS)) -> DataFrame:
+    """Apply load rows (long form with ``lookup``) to the keyed tables of ``lookups``.
 
-    Returns ``lookup, stored_key, value, value2, last_load_id`` over the four
-    tables afterwards.
+    By default these are the four that plays are enriched with; any other name
+    gets a table of its own.  Returns ``lookup, stored_key, value, value2,
+    last_load_id`` over these tables afterwards.
     """
     out = None
-    for lookup in LOOKUP_SPECS:
+    for lookup in lookups:
         table = apply_loads(spark, store, lookup, load_rows.filter(F.col("lookup") == lookup))
         rows = table.select(
             F.lit(lookup).alias("lookup"),

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from playlytics.__main__ import main
+from playlytics.plans import batch
+from playlytics.plans.stores import read_keyed_table
 
 
 def _write(path, text):
@@ -48,3 +52,38 @@ def test_refresh_then_report_run(spark, scratch_dir, capsys):
     rows = sorted((r.User_id, r.modified_Geo_cd, r.modified_Artist_id, r.subscribed, r.isValid) for r in export.collect())
     # The web play resolves geo Z (last write) and artist A1; the mobile play is subscribed (150 in 100..200).
     assert rows == [("U1", "Y", "A1", "1", "1"), ("U1", "Z", "A1", "0", "1")]
+
+
+def test_incremental_run_takes_only_new_files(spark, scratch_dir, capsys, monkeypatch):
+    loads, web, mobile, store, out = (os.path.join(scratch_dir, name) for name in ("loads", "web", "mobile", "store", "out"))
+    # Made-up lookup loads and plays.
+    for name, line in (("station_geo", "ST1,X"), ("song_artist", "S1,A1"), ("user_artists", "U1,A1"), ("subscriptions", "U1,1,2")):
+        _write(f"{loads}/lookup={name}/load_id=1/a.txt", line + "\n")
+    assert main(["refresh-lookups", "--loads", loads, "--store", store]) == 0
+    record = "<record><user_id>{}</user_id><song_id>S1</song_id><start_ts>2024-01-01 00:00:00</start_ts><station_id>ST1</station_id></record>"
+    run = ["incremental-run", "--web", web, "--mobile", mobile, "--store", store, "--out", out]
+
+    _write(f"{web}/day1/a.xml", "<records><record><station_id>ST1</station_id></record></records>")
+    _write(f"{mobile}/day1/a.txt", "too,few\n")
+    assert main(run) == 0  # no line is kept
+    _write(f"{web}/day2/a.xml", "<records><record><station_id>ST1</station_id></record>" + record.format("U1") + "</records>")
+    _write(f"{mobile}/day2/a.txt", "too,few\nU2,S1,A1,1,150,160,,ST1,0,1,0\n")
+    with monkeypatch.context() as failing:
+        failing.setattr(batch, "write_report_csv", lambda *args, **kwargs: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            main(run)
+    assert main(run) == 0 and main(run) == 0
+    counts = [line for line in capsys.readouterr().out.splitlines() if line.startswith("plays in the store")]
+    assert counts == ["plays in the store\t0", "plays in the store\t2", "plays in the store\t2"]
+    kept = spark.read.parquet(f"{out}/store").select("source", "file_name", "row_no", "user_id", "resolved_geo_cd").collect()
+    assert sorted(map(tuple, kept)) == [("mobile", "day2/a.txt", 2, "U2", "X"), ("web", "day2/a.xml", 2, "U1", "X")]
+    assert len(os.listdir(f"{out}/runs/run=1/reports")) == 6
+
+
+def test_refresh_of_a_lookup_of_another_name(spark, scratch_dir):
+    # Made-up genres of songs, with two value fields.
+    _write(f"{scratch_dir}/loads/lookup=song_genre/load_id=1/a.txt", "S1,rock,live\nS2,pop,\nS1,folk,studio\n")
+    store = f"{scratch_dir}/store"
+    assert main(["refresh-lookups", "--loads", f"{scratch_dir}/loads", "--store", store, "--lookup", "song_genre=2"]) == 0
+    rows = read_keyed_table(spark, store, "song_genre").select("stored_key", "value", "value2").collect()
+    assert sorted(map(tuple, rows)) == [("S1", "folk", "studio"), ("S2", "pop", "")]
