@@ -165,3 +165,12 @@ def test_listener_communities_on_a_long_chain(spark):
     got = {r.user_id: (r.community, r.community_size) for r in listener_communities(follows_current(df)).collect()}
     want = {f"U{i:02d}": ("U00", n) for i in range(n)} | {"X1": ("X1", 2), "X2": ("X1", 2)}
     assert got == want
+
+
+def test_components_of_chains_and_stars(spark):
+    from playlytics.operators.graph import component_labels
+
+    edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (200, 201)]
+    labels = {r["node"]: r["label"] for r in component_labels(spark.createDataFrame(edges, "a long, b long")).collect()}
+    groups = [{labels[n] for n in nodes} for nodes in (range(41), range(100, 130), (200, 201))]
+    assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
