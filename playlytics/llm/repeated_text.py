@@ -14,7 +14,9 @@ pieces are sorted over the corpus:
   these few pieces are compared byte by byte, by deep-shallow sorting.
 
 Names are sorted in ranges that include the place of the piece, so copies of one
-passage spread over many tasks.
+passage spread over many tasks.  Where very many different pieces share an anchor, as
+around a passage of a third of all documents, they are first cut into their single
+strings, which are then sorted in the same way.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from playlytics.llm.text_blocks import text_blocks
 SPAN = 100
 GRAM = 32
 CHUNK_BYTES = 8 << 20
+CROWD = 1 << 15  # more pieces than this at one anchor are not compared in one task
 
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]  # odd hash multipliers
 
@@ -68,13 +71,25 @@ def lowest_in_window(values: np.ndarray, size: int) -> np.ndarray:
     return where
 
 
-def cut_pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Pieces of the texts between ``bounds``: text number, start, reach, anchor hash and name."""
+def string_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where a string of ``SPAN`` bytes begins that lies within one text."""
     inside = np.zeros(len(data) + 1, np.int32)
     long = np.flatnonzero(np.diff(bounds) >= SPAN)
     np.add.at(inside, bounds[long], 1)
     np.add.at(inside, bounds[long + 1] - SPAN + 1, -1)
-    strings = np.flatnonzero(np.cumsum(inside) > 0)  # starts of strings that lie in one text
+    return np.flatnonzero(np.cumsum(inside) > 0)
+
+
+def content_names(name: np.ndarray, hashes: np.ndarray, start: np.ndarray, reach: np.ndarray, multiplier: np.uint64) -> np.ndarray:
+    """``name`` mixed with the content from ``start`` to ``reach``, given the gram hashes of the data."""
+    for step in range(0, 2 * SPAN - GRAM, GRAM):  # grams side by side, the last one flush with the end
+        name = _scrambled(name ^ hashes[np.minimum(start + step, reach - GRAM)], multiplier)
+    return name.view(np.int64)
+
+
+def cut_pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Pieces of the texts between ``bounds``: text number, start, reach, anchor hash and name."""
+    strings = string_starts(data, bounds)
     if not len(strings):
         return (np.zeros(0, np.int64),) * 5
     hashes = gram_hashes(data)
@@ -82,11 +97,9 @@ def cut_pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero((np.diff(anchors, prepend=-1) != 0) | (np.diff(strings, prepend=-2) != 1))
     start, reach = strings[first], strings[np.append(first[1:], len(strings)) - 1] + SPAN
     anchor = anchors[first]
-    name = ((reach - start) * 256 + anchor - start).astype(np.uint64)
-    for step in range(0, 2 * SPAN - GRAM, GRAM):  # grams side by side, the last one flush with the end
-        name = _scrambled(name ^ hashes[np.minimum(start + step, reach - GRAM)], MIX[3])
+    name = content_names(((reach - start) * 256 + anchor - start).astype(np.uint64), hashes, start, reach, MIX[3])
     owner = np.searchsorted(bounds, start, "right") - 1
-    return owner, start - bounds[owner], reach - bounds[owner], hashes[anchor].view(np.int64), name.view(np.int64)
+    return owner, start - bounds[owner], reach - bounds[owner], hashes[anchor].view(np.int64), name
 
 
 def _batch(columns: list, names: list[str]) -> pa.RecordBatch:
@@ -101,6 +114,17 @@ def text_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _batch([anchor, name, part["doc_id"].to_numpy()[owner], start, reach], ["anchor", "name", "doc_id", "start", "reach"])
 
 
+def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut pieces into their strings: pieces of ``SPAN`` bytes, with a hash of the whole string as anchor and another as name."""
+    for batch in batches:
+        for part, data, bounds in text_blocks(batch, 1 << 20):
+            strings, hashes = string_starts(data, bounds), gram_hashes(data)
+            anchor, name = (content_names(np.zeros(len(strings), np.uint64), hashes, strings, strings + SPAN, m) for m in (MIX[0], MIX[3]))
+            owner = np.searchsorted(bounds, strings, "right") - 1
+            start = part["start"].to_numpy()[owner] + strings - bounds[owner]
+            yield _batch([anchor, name, part["doc_id"].to_numpy()[owner], start, start + SPAN], ["anchor", "name", "doc_id", "start", "reach"])
+
+
 def mark_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of pieces sorted by anchor, name and place: later copies (``whole``), and first copies that share an anchor.
 
@@ -205,21 +229,33 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def _marked(pieces: DataFrame) -> DataFrame:
+    order = ["anchor", "name", "doc_id", "start"]
+    return stored(pieces.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(mark_repeats, MARKS), "repeat-marks")
+
+
+def remove_repeats(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Remove repeated text from every document: doc_id, n_bytes, n_removed, n_spans, kept (UTF-8 bytes).
 
     ``n_spans`` counts the removed runs.  A null text is empty; texts under 100
     bytes stay whole.  Rows that repeat a doc_id with its text count as one
-    document, and rows without a doc_id are left as they are.
+    document, and rows without a doc_id are left as they are.  ``crowd`` bounds how
+    many pieces one task compares around an anchor; it never changes the result.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.encode("text", "UTF-8").alias("text"))
-    order = ["anchor", "name", "doc_id", "start"]
-    pieces = texts.where("doc_id is not null").mapInArrow(text_pieces, PIECES)
-    marks = stored(pieces.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(mark_repeats, MARKS), "repeat-marks")
-    edges = texts.join(marks.where("not whole").distinct(), "doc_id").select(
-        "anchor", "doc_id", "start", F.substring("text", F.col("start").cast("int") + 1, (F.col("reach") - F.col("start")).cast("int")).alias("piece")
-    )
-    compared = edges.distinct().repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare_pieces, SPANS)
+
+    def with_text(edges: DataFrame) -> DataFrame:
+        piece = F.substring("text", F.col("start").cast("int") + 1, (F.col("reach") - F.col("start")).cast("int"))
+        return texts.join(edges, "doc_id").select("anchor", "doc_id", "start", piece.alias("text")).distinct()
+
+    marks = _marked(texts.where("doc_id is not null").mapInArrow(text_pieces, PIECES))
+    edges = marks.where("not whole").distinct()
+    crowded = stored(edges.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("anchor"), "crowded-anchors")
+    if not crowded.isEmpty():
+        strings = _marked(with_text(edges.join(crowded, "anchor", "left_semi")).mapInArrow(single_strings, PIECES))
+        edges = edges.join(crowded, "anchor", "left_anti").union(strings.where("not whole").distinct())
+        marks = marks.union(strings)
+    compared = with_text(edges).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare_pieces, SPANS)
     spans = stored(compared, "repeat-edges").union(marks.where("whole").select("doc_id", "start", "reach"))
     found = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "reach")).alias("spans"))
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playlytics.llm.repeated_text import remove_repeats
+from playlytics.llm.repeated_text import CROWD, remove_repeats
 from playlytics.llm.suffix_sort import sorted_classes
 from tests.llm.rows import documents, odd_texts, words
 
@@ -32,7 +33,8 @@ def found(frame):
     return {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in frame.collect()}
 
 
-def test_equals_brute_force_on_copies_passages_and_edits(spark):
+@pytest.mark.parametrize("crowd", [CROWD, 4])
+def test_equals_brute_force_on_copies_passages_and_edits(spark, crowd):
     rng = random.Random(5)
     passages = [words(rng, 30) for _ in range(4)]
     texts = odd_texts()
@@ -48,7 +50,8 @@ def test_equals_brute_force_on_copies_passages_and_edits(spark):
             texts.append("".join(edited))
         else:
             texts.append(words(rng, 40))
-    assert found(remove_repeats(documents(spark, texts).repartition(5))) == brute_force(texts)
+    table = documents(spark, texts).repartition(5)
+    assert found(remove_repeats(table, crowd)) == brute_force(texts)
 
 
 def test_repeated_rows_are_one_document_and_empty_tables_stay_empty(spark):
