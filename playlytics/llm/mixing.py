@@ -144,9 +144,9 @@ def keep_chances(cells: list[tuple], targets: MixTargets, explicit: dict[str, di
     return list(np.where(tokens > 0, rake(tokens, groups, shares, keep), 1.0))
 
 
-def chance_number(key: Column, seed: int = 0) -> Column:
-    """A number from 0 up to 1 that depends on the key and the seed alone."""
-    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+def chance_number(keys: list[Column], seed: int = 0) -> Column:
+    """A number from 0 up to 1 that depends on the keys and the seed alone."""
+    return F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
 
 
 def mix_documents(
@@ -176,4 +176,5 @@ def mix_documents(
     schema = T.StructType([T.StructField("source", types["source"]), T.StructField("lang", types["lang"]), T.StructField("of_topic", T.IntegerType()), T.StructField("chance", T.DoubleType())])
     table = documents.sparkSession.createDataFrame(chances, schema)
     same = F.col("document.source").eqNullSafe(F.col("source")) & F.col("document.lang").eqNullSafe(F.col("lang")) & (F.col("topic") == F.col("of_topic"))
-    return placed.join(table, same).where(chance_number(F.col("document.doc_id"), seed) < F.col("chance")).select("document", "topic", "tokens", "chance")
+    number = chance_number([F.col("document.doc_id"), F.col("document.text")], seed)  # the text parts rows without a doc_id
+    return placed.join(table, same).where(number < F.col("chance")).select("document", "topic", "tokens", "chance")

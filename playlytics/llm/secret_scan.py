@@ -51,7 +51,7 @@ FEATURES = {
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """Every candidate in the whole texts: doc_id, path, candidate, before, after, start.
+    """Every candidate in the whole texts: doc_id, text_hash, path, candidate, before, after, start.
 
     ``start`` is its place in characters from 0; ``before`` and ``after`` are the
     neighbouring characters.  The text is marked around candidates and split at
@@ -59,7 +59,9 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     """
     clean = F.translate("text", MARK, " ")
     pieces = F.split(F.regexp_replace(clean, f"({CANDIDATE})", f"{MARK}$1{MARK}"), MARK)
-    marked = documents.where(F.col("text").rlike(CANDIDATE)).select("doc_id", F.col("source").alias("path"), pieces.alias("pieces"))
+    marked = documents.where(F.col("text").rlike(CANDIDATE)).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.col("source").alias("path"), pieces.alias("pieces")
+    )
     sized = marked.withColumn("sizes", F.transform("pieces", F.length))
 
     def finding(i: Column) -> Column:
@@ -72,7 +74,7 @@ def find_candidates(documents: DataFrame) -> DataFrame:
         )
 
     places = F.sequence(F.lit(1), F.size("pieces") - 2, F.lit(2))
-    return sized.select("doc_id", "path", F.explode(F.transform(places, finding)).alias("f")).select("doc_id", "path", "f.*")
+    return sized.select("doc_id", "text_hash", "path", F.explode(F.transform(places, finding)).alias("f")).select("doc_id", "text_hash", "path", "f.*")
 
 
 def evident_label(candidate: Column, before: Column) -> Column:
@@ -103,7 +105,7 @@ def with_features(findings: DataFrame) -> DataFrame:
 
 
 def scan_secrets(documents: DataFrame, findings: DataFrame | None = None, max_findings: int = 20_000, least_chance: float = 0.5) -> DataFrame:
-    """Secrets in ``documents``: doc_id, secret, start, chance.
+    """Secrets in ``documents``: doc_id, text_hash, secret, start, chance.
 
     ``findings`` are labelled rows: candidate, before, after, path and label (1 or
     0).  When all labels agree there is nothing to learn, and every candidate gets
@@ -124,19 +126,28 @@ def scan_secrets(documents: DataFrame, findings: DataFrame | None = None, max_fi
         judged = forest.transform(found).withColumn("chance", vector_to_array("probability")[1])
     else:
         judged = found.withColumn("chance", F.lit(kinds[0] if kinds else 1.0))
-    return judged.where(F.col("chance") >= least_chance).select("doc_id", F.col("candidate").alias("secret"), "start", "chance")
+    return judged.where(F.col("chance") >= least_chance).select("doc_id", "text_hash", F.col("candidate").alias("secret"), "start", "chance")
 
 
 def redact_secrets(documents: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     """``documents`` with every secret replaced in ``text``; all rows and columns stay.
 
-    ``n_chars``, where present, is counted anew for changed texts.
+    ``n_chars``, where present, is counted anew for changed texts.  Findings meet
+    their row by doc_id and text, so rows without a doc_id, or that share one, are
+    cleaned as well.  Longer secrets go first: one may hold another.
     """
-    secrets = scan_secrets(documents, findings).groupBy(F.col("doc_id").alias("in_document")).agg(F.collect_set("secret").alias("found_secrets"))
-    plain = F.aggregate(F.array_sort("found_secrets"), F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
-    columns = {"text": F.when(F.col("found_secrets").isNull(), F.col("text")).otherwise(plain)}
-    joined = documents.join(secrets, documents["doc_id"] == secrets["in_document"], "left").withColumns(columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
+    secrets = (
+        scan_secrets(documents, findings)
+        .groupBy(F.struct("doc_id", "text_hash").alias("place"))
+        .agg(F.sort_array(F.collect_set(F.struct(F.length("secret").alias("size"), "secret")), asc=False)["secret"].alias("secrets"))
+    )
+    placed = documents.select(row, F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("place"))
+    joined = placed.join(secrets, "place", "left")
+    text = F.aggregate("secrets", F.col("document.text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
+    cleaned = {"text": text}
     if "n_chars" in documents.columns:
-        counted = F.length("text").cast(documents.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(F.col("found_secrets").isNull(), F.col("n_chars")).otherwise(counted))
-    return joined.select(*[F.col(f"`{c}`") for c in documents.columns])
+        cleaned["n_chars"] = F.length(text).cast(documents.schema["n_chars"].dataType)
+    untouched = F.col("secrets").isNull()
+    columns = [F.col(f"document.`{c}`") for c in documents.columns]
+    return joined.select(*[F.when(untouched, old).otherwise(cleaned[c]).alias(c) if c in cleaned else old for c, old in zip(documents.columns, columns, strict=True)])

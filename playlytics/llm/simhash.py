@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlytics.llm.components import component_labels
 from playlytics.llm.storage import stored
+from playlytics.operators.graph import component_labels
 
 SEED = 42
 BITS = 64
@@ -98,7 +98,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3) -> DataF
     """
     prints = stored(fingerprints(documents, shingle_words), "simhash-prints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "simhash-distinct")
-    labels = component_labels(linked_fingerprints(distinct))
+    labels = component_labels(linked_fingerprints(distinct), lambda links: stored(links, "simhash-links"))
     labelled = stored(
         distinct.join(labels, distinct["fingerprint"] == labels["node"], "left").select("fingerprint", "first_doc", F.coalesce("label", "fingerprint").alias("label")),
         "simhash-labels",
@@ -111,6 +111,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3) -> DataF
 
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The rows of ``documents`` whose doc_id is the smallest of its near-duplicate group."""
-    first = near_duplicate_groups(documents, shingle_words).where("doc_id = component_id").select("doc_id")
-    return documents.join(first, "doc_id", "left_semi").select(documents.columns)
+    """One row of every near-duplicate group of ``documents``: the one with the smallest doc_id.
+
+    Rows without a doc_id stay only where no row of their group has one.  Of rows
+    that share a doc_id the text's hash decides, and of wholly repeated rows one
+    stays.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    named = documents.select(row, "text", place.alias("doc_id"))
+    first = near_duplicate_groups(named, shingle_words).where("doc_id = component_id").select("doc_id").distinct()
+    kept = named.select("document", "doc_id").join(first, "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id"]).select("document.*")

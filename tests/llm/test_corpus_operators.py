@@ -13,7 +13,6 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playlytics.llm.components import component_labels
 from playlytics.llm.mixing import keep_chances, MixTargets, mix_documents, rake
 from playlytics.llm.packing import Pattern, best_fit, packed_documents, reduce_dominated, token_pieces, training_sequences, vocabulary_file
 from playlytics.llm.page_text import main_texts
@@ -60,11 +59,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(group)
 
 
-def test_components_of_chains_and_stars(spark):
-    edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (200, 201)]
-    labels = {r["node"]: r["label"] for r in component_labels(spark.createDataFrame(edges, "a long, b long")).collect()}
-    groups = [{labels[n] for n in nodes} for nodes in (range(41), range(100, 130), (200, 201))]
-    assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
+    rng = random.Random(8)
+    one, two, three = (words(rng, 80) for _ in range(3))
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (None, three), (5, None), (6, "")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string").withColumn("document", F.lit("extra")))
+    assert kept.columns == ["doc_id", "text", "document"]
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, one), (None, two), (None, three), (5, None)}
+    assert kept.count() == 4
 
 
 # Packing
@@ -214,6 +216,15 @@ def test_secrets_are_found_and_hidden(spark):
     assert hidden[0]["n_chars"] == len(hidden[0]["text"]) and all(hidden[i]["text"] == texts[i] for i in range(30, 63))
 
 
+def test_secrets_are_hidden_in_rows_without_id_and_inside_longer_ones(spark):
+    # The keys are made up for the test.
+    short, long = "a1b2c3d4e5f60718", "zza1b2c3d4e5f60718ff99"
+    texts = [f'token = "{short}"', f'token = "{long}" and token = "{short}"']
+    table = spark.createDataFrame([(None, texts[0], "s"), (None, texts[1], "s"), (4, texts[0], "s"), (4, texts[1], "s")], "doc_id long, text string, source string")
+    hidden = [r["text"] for r in redact_secrets(table).collect()]
+    assert sorted(hidden) == sorted([f'token = "{REDACTED}"', f'token = "{REDACTED}" and token = "{REDACTED}"'] * 2)
+
+
 # Exact search
 
 
