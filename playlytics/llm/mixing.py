@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlytics.llm.storage import stored
 from playlytics.llm.text_blocks import counts_between, text_blocks, word_starts
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -174,7 +175,7 @@ def mix_documents(
     chances = [(*c[:3], float(p)) for c, p in zip(cells, keep_chances(cells, targets, explicit, keep), strict=True)]
     types = {f.name: f.dataType for f in placed.schema["document"].dataType}
     schema = T.StructType([T.StructField("source", types["source"]), T.StructField("lang", types["lang"]), T.StructField("of_topic", T.IntegerType()), T.StructField("chance", T.DoubleType())])
-    table = documents.sparkSession.createDataFrame(chances, schema)
+    table = stored(documents.sparkSession.createDataFrame(chances, schema), "mix-chances")  # of known size, mostly small
     same = F.col("document.source").eqNullSafe(F.col("source")) & F.col("document.lang").eqNullSafe(F.col("lang")) & (F.col("topic") == F.col("of_topic"))
     number = chance_number([F.col("document.doc_id"), F.col("document.text")], seed)  # the text parts rows without a doc_id
     return placed.join(table, same).where(number < F.col("chance")).select("document", "topic", "tokens", "chance")

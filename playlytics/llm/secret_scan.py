@@ -143,7 +143,7 @@ def redact_secrets(documents: DataFrame, findings: DataFrame | None = None) -> D
         .agg(F.sort_array(F.collect_set(F.struct(F.length("secret").alias("size"), "secret")), asc=False)["secret"].alias("secrets"))
     )
     placed = documents.select(row, F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("place"))
-    joined = placed.join(secrets, "place", "left")
+    joined = placed.join(stored(secrets, "document-secrets"), "place", "left")  # of known size, mostly small
     text = F.aggregate("secrets", F.col("document.text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
     cleaned = {"text": text}
     if "n_chars" in documents.columns:

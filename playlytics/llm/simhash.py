@@ -120,6 +120,11 @@ def keep_one_per_group(documents: DataFrame, shingle_words: int = 3) -> DataFram
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     named = documents.select(row, "text", place.alias("doc_id"))
-    first = near_duplicate_groups(named, shingle_words).where("doc_id = component_id").select("doc_id").distinct()
-    kept = named.select("document", "doc_id").join(first, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select("document.*")
+    first = near_duplicate_groups(named, shingle_words).where("doc_id = component_id")
+    # Stored, so that Spark knows their sizes and moves no texts while they are small.
+    kept = stored(first.groupBy("doc_id").agg(F.count("*").alias("copies")), "simhash-kept")
+    repeated = stored(kept.where("copies > 1"), "simhash-repeated")
+    rows = named.select("document", "doc_id")
+    once = rows.join(kept.where("copies = 1"), "doc_id", "left_semi")
+    one_of_many = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.union(one_of_many).select("document.*")
