@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlytics.llm.mixing import mix_documents
+from playlytics.llm.mixing import SHARES, mix_documents
 from playlytics.llm.packing import packed_documents
 from playlytics.llm.page_text import main_texts
 from playlytics.llm.quality_lines import judge_documents, train_line_field
@@ -80,6 +80,6 @@ def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mixed_sample_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The documents sampled to the target mix, with the chance that each had."""
+    """The documents sampled to the target mix, with the chance that each had and the shares reached."""
     kept = mix_documents(read_corpus_table(spark, base_dir, "documents"))
-    return kept.select("document.doc_id", "document.source", "document.lang", "topic", "tokens", "chance")
+    return kept.select("document.doc_id", "document.source", "document.lang", "topic", "tokens", "chance", *SHARES)

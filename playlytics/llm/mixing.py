@@ -4,7 +4,8 @@ Token counts are summed per cell of source, language and topic.  Raking scales
 the cells in turn until their sums per source, per language and per topic match
 the target shares of the tokens to keep.  The scale of a cell is the chance that
 one of its documents is kept; it cannot exceed one, so a source too small for its
-target is kept whole.
+target is kept whole.  By default the targets are shares of all tokens, so only
+values over their share lose documents; every row tells the shares reached.
 
 Topics come from clusters of hashed word counts.  Only the centres are fitted on
 a bounded sample of documents (``TopicSample``); every document is assigned.
@@ -25,6 +26,7 @@ from playlytics.llm.storage import stored
 from playlytics.llm.text_blocks import counts_between, text_blocks, word_starts
 
 DIMENSIONS = ("source", "lang", "topic")
+SHARES = tuple(f"{name}_share" for name in DIMENSIONS)
 BUCKETS = 128
 
 
@@ -112,7 +114,8 @@ def rake(
 
     ``groups`` number each cell's group per dimension; ``targets`` are shares that
     sum to one, of the share ``keep`` of all tokens.  Stops when no chance moves by
-    more than ``tolerance`` in a round.
+    more than ``tolerance`` in a round.  Where not all targets can be met, no group
+    ends above its own.
     """
     chance, wanted = np.full(len(tokens), keep), keep * tokens.sum()
     for _ in range(rounds):
@@ -122,15 +125,22 @@ def rake(
             chance = np.minimum(1.0, chance * np.divide(target, now, out=np.zeros_like(target), where=now > 0)[group])
         if np.abs(chance - before).max() < tolerance:
             break
+    for group, target in zip(groups, targets, strict=True):  # later groupings may have raised what earlier ones thinned
+        now = np.bincount(group, tokens * chance, len(target)) / wanted
+        chance = chance * np.minimum(1.0, np.divide(target, now, out=np.ones_like(target), where=now > 0))[group]
     return chance
 
 
-def keep_chances(cells: list[tuple], targets: MixTargets, explicit: dict[str, dict] | None = None, keep: float = 0.5) -> list[float]:
-    """Chance to keep a document of each cell (source, lang, topic, tokens)."""
+def keep_chances(cells: list[tuple], targets: MixTargets, explicit: dict[str, dict] | None = None, keep: float | None = None) -> list[float]:
+    """Chance to keep a document of each cell (source, lang, topic, tokens).
+
+    Without ``keep`` the budget is all tokens, or with ``explicit`` shares the
+    most tokens with which the scarcest of their values still reaches its share.
+    """
     tokens = np.array([c[3] for c in cells], float)
     if not tokens.sum():
         return [1.0] * len(cells)
-    groups, shares = [], []
+    groups, shares, budget = [], [], 1.0
     for i, name in enumerate(DIMENSIONS):
         values = sorted({c[i] for c in cells}, key=lambda v: (v is not None, v if v is not None else 0))
         number = {v: k for k, v in enumerate(values)}
@@ -138,11 +148,24 @@ def keep_chances(cells: list[tuple], targets: MixTargets, explicit: dict[str, di
         present = np.bincount(group, tokens, len(values)) / tokens.sum()
         if explicit and name in explicit:
             wanted = np.array([explicit[name].get(v, 0.0) for v in values])
+            asked = (wanted > 0) & (present > 0)
+            budget = min(budget, (present[asked] / wanted[asked]).min(initial=1.0) * wanted[asked].sum())
         else:
             wanted = np.where(present > 0, np.maximum(present, 1e-300) ** getattr(targets, name), 0.0)
         groups.append(group)
         shares.append(wanted / wanted.sum())
-    return list(np.where(tokens > 0, rake(tokens, groups, shares, keep), 1.0))
+    return list(np.where(tokens > 0, rake(tokens, groups, shares, budget if keep is None else keep), 1.0))
+
+
+def reached_shares(cells: list[tuple], chances: list[float]) -> list[tuple[float, ...]]:
+    """Share of the kept tokens that each cell's source, language and topic have."""
+    kept = np.array([c[3] for c in cells], float) * np.array(chances)
+    shares = []
+    for i in range(len(DIMENSIONS)):
+        number = {v: k for k, v in enumerate({c[i] for c in cells})}
+        group = np.array([number[c[i]] for c in cells], int)
+        shares.append((np.bincount(group, kept) / max(kept.sum(), 1e-300))[group].tolist())
+    return list(zip(*shares, strict=True))
 
 
 def chance_number(keys: list[Column], seed: int = 0) -> Column:
@@ -155,14 +178,16 @@ def mix_documents(
     targets: MixTargets = MixTargets(),
     explicit: dict[str, dict] | None = None,
     sample: TopicSample = TopicSample(),
-    keep: float = 0.5,
+    keep: float | None = None,
     seed: int = 0,
     max_cells: int = 1_000_000,
 ) -> DataFrame:
-    """Sample ``documents`` to the target mix: struct ``document``, ``topic``, ``tokens``, ``chance``.
+    """Sample ``documents`` to the target mix: struct ``document``, ``topic``, ``tokens``, ``chance``
+    and the shares reached, ``source_share``, ``lang_share`` and ``topic_share``.
 
     ``explicit`` gives target shares per value for a dimension, instead of the
-    powers in ``targets``; ``keep`` is the share of all tokens to keep.  A null source or language is a value of its own.
+    powers in ``targets``.  ``keep`` sets a smaller budget, as a share of all
+    tokens (see ``keep_chances``).  A null source or language is a value of its own.
     Repeated rows are kept or left together; rows without words stay.  The cells
     are raked on the driver: more than ``max_cells`` raise an error, and sources
     should then be grouped first.
@@ -172,10 +197,11 @@ def mix_documents(
     cells = [tuple(r) for r in placed.groupBy(*keys).agg(F.sum("tokens").alias("tokens")).limit(max_cells + 1).collect()]
     if len(cells) > max_cells:
         raise ValueError(f"over {max_cells} cells of source, language and topic; group the sources first")
-    chances = [(*c[:3], float(p)) for c, p in zip(cells, keep_chances(cells, targets, explicit, keep), strict=True)]
+    chances = keep_chances(cells, targets, explicit, keep)
+    rows = [(*c[:3], float(p), *reached) for c, p, reached in zip(cells, chances, reached_shares(cells, chances), strict=True)]
     types = {f.name: f.dataType for f in placed.schema["document"].dataType}
-    schema = T.StructType([T.StructField("source", types["source"]), T.StructField("lang", types["lang"]), T.StructField("of_topic", T.IntegerType()), T.StructField("chance", T.DoubleType())])
-    table = stored(documents.sparkSession.createDataFrame(chances, schema), "mix-chances")  # of known size, mostly small
+    schema = T.StructType([T.StructField("source", types["source"]), T.StructField("lang", types["lang"]), T.StructField("of_topic", T.IntegerType()), *[T.StructField(c, T.DoubleType()) for c in ("chance", *SHARES)]])
+    table = stored(documents.sparkSession.createDataFrame(rows, schema), "mix-chances")  # of known size, mostly small
     same = F.col("document.source").eqNullSafe(F.col("source")) & F.col("document.lang").eqNullSafe(F.col("lang")) & (F.col("topic") == F.col("of_topic"))
     number = chance_number([F.col("document.doc_id"), F.col("document.text")], seed)  # the text parts rows without a doc_id
-    return placed.join(table, same).where(number < F.col("chance")).select("document", "topic", "tokens", "chance")
+    return placed.join(table, same).where(number < F.col("chance")).select("document", "topic", "tokens", "chance", *SHARES)

@@ -265,6 +265,18 @@ def test_sample_follows_the_target_shares(spark):
     assert abs(shares["small"] / sum(shares.values()) - 0.5) < 0.06
 
 
+def test_only_values_over_their_share_are_thinned(spark):
+    cells = [("big", "en", 0, 700.0), ("big", "de", 0, 100.0), ("small", "en", 0, 150.0), ("small", "de", 0, 50.0)]
+    chances = keep_chances(cells, MixTargets(source=0.7, lang=1, topic=1))
+    bound = 1000 * 0.8**0.7 / (0.8**0.7 + 0.2**0.7)
+    assert np.isclose(700 * chances[0] + 100 * chances[1], bound, atol=0.1) and np.allclose(chances[2:], 1, atol=1e-3)
+    even = [(i, words(random.Random(i), 60), "en", f"s{i % 4}", 0) for i in range(400)]
+    kept = mix_documents(spark.createDataFrame(even, "doc_id long, text string, lang string, source string, n_chars long")).collect()
+    assert len(kept) > 360
+    assert np.isclose(sum({r["document"]["source"]: r["source_share"] for r in kept}.values()), 1)
+    assert all(abs(r["source_share"] - 0.25) < 0.01 for r in kept)
+
+
 # Pages
 
 
