@@ -1,13 +1,14 @@
 """Secrets in texts: candidate strings, judged by a random forest.
 
-Long strings of key characters with a digit are candidates.  Most are no
-secrets: card numbers, version strings, file names, placeholders.  A random forest
+Long strings of key characters are candidates, without a name that is assigned to
+them as in ``API_TOKEN=...``.  Most are no secrets: long words, card numbers,
+version strings, file names, placeholders.  A random forest
 judges each by its length, how its characters alternate, how much of it common
 words cover, the path it was found under and the words around it.
 
-The forest learns from labelled findings.  Where none are given, findings whose
-surroundings leave no doubt label themselves (``evident_label``), at most
-``max_findings`` of them.
+The forest learns from labelled findings.  Where none are given, findings that
+leave no doubt label themselves (``evident_label``) and keep that label; the forest
+learns from at most ``max_findings`` of them and judges the others.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from playlytics.llm.storage import stored
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/=-]{16,}"
+# "=" only pads the end of a key; a string before "=" and a value is the value's name.
+CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[_+/-]*+[A-Za-z0-9])[A-Za-z0-9_+/-]{16,}+(?!=[\"']?[A-Za-z0-9_+/-])={0,2}"
 CONTEXT_CHARS = 60
 MARK = "\u0001"
 REDACTED = "[SECRET]"
@@ -28,6 +30,19 @@ REDACTED = "[SECRET]"
 # Names that a value is given when it is a credential.
 CREDENTIAL_NAME = r"(?i)(token|secret|passw(or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential)s?"
 
+# Formats that services give their keys, known without any name before them.
+KEY_FORMAT = (
+    r"^(gh[opsur]_[A-Za-z0-9]{36}|github_pat_[A-Za-z0-9_]{40}|glpat-[A-Za-z0-9_-]{20}|npm_[A-Za-z0-9]{36}|(AKIA|ASIA)[A-Z0-9]{16}$"
+    r"|AIza[A-Za-z0-9_-]{35}|[rs]k_(live|test)_[A-Za-z0-9]{16}|xox[abprs]-[0-9]+-[A-Za-z0-9-]{10})"
+)
+
+# What words, numbers and names made of them never have: letters beside digits, or capitals within a word.
+UNLIKE_WORDS = "[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]|[A-Z]{2}[a-z]"
+
+# What stands before digests and file data, which look like keys.
+DIGEST_NAME = r"(?i)(\b(commit|revision|sha-?[0-9]*|md5|checksum|digest|integrity|etag|hash)[\"']?\s*[=: ]\s*[\"']?|base64,)$"
+UUID = "(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+
 # Common words of identifiers, file names and placeholders.
 COMMON_WORDS = (
     "the", "and", "for", "with", "that", "this", "not", "you", "are", "from",
@@ -78,11 +93,18 @@ def find_candidates(documents: DataFrame) -> DataFrame:
 
 
 def evident_label(candidate: Column, before: Column) -> Column:
-    """1 for a mixed string assigned to a credential's name, 0 for digits alone or no such name nearby; else null."""
+    """1 for a known key format or a mixed string assigned to a credential's name, 0 for what is plainly harmless; else null.
+
+    Harmless are digits alone, words and numbers that are not assigned to such a
+    name, and, with no such name nearby, placeholders, digests, file data and UUIDs.
+    """
     named = before.rlike(CREDENTIAL_NAME)
     assigned = before.rlike(CREDENTIAL_NAME + r"[\"']?\s*(=|:|=>)\s*[\"']?$")
-    mixed = candidate.rlike("[A-Za-z]") & candidate.rlike("[0-9]") & ~F.lower(candidate).rlike("example|sample|dummy|test")
-    return F.when(assigned & mixed, 1).when(~named | ~candidate.rlike("[A-Za-z]"), 0)
+    placeholder = F.lower(candidate).rlike("example|sample|dummy|test")
+    letters = candidate.rlike("[A-Za-z]")
+    mixed = letters & (candidate.rlike("[0-9]") | (FEATURES["case_changes"](candidate) > 0.3)) & ~placeholder
+    harmless = (~assigned & ~candidate.rlike(UNLIKE_WORDS)) | (~named & (placeholder | before.rlike(DIGEST_NAME) | candidate.rlike(UUID)))
+    return F.when(candidate.rlike(KEY_FORMAT) | (assigned & mixed), 1).when(~letters | harmless, 0)
 
 
 def with_features(findings: DataFrame) -> DataFrame:
@@ -113,19 +135,20 @@ def scan_secrets(documents: DataFrame, findings: DataFrame | None = None, max_fi
     empty texts hold none, repeated rows are reported each, and an empty table
     gives an empty result.
     """
-    found = stored(with_features(find_candidates(documents)), "secret-candidates")
+    found = find_candidates(documents)
+    evident = evident_label(F.col("candidate"), F.col("before")) if findings is None else F.lit(None)
+    found = stored(with_features(found.withColumn("label", evident.cast("double"))), "secret-candidates")
     if findings is None:
-        labelled = found.withColumn("label", evident_label(F.col("candidate"), F.col("before")).cast("double"))
         order = F.xxhash64("candidate", "before")
-        labelled = labelled.where("label is not null").orderBy(order).limit(max_findings).select("features", "label")
+        labelled = found.where("label is not null").orderBy(order).limit(max_findings).select("features", "label")
     else:
         labelled = with_features(findings).select("features", F.col("label").cast("double").alias("label")).where("label is not null")
     kinds = [r["label"] for r in labelled.select("label").distinct().collect()]
     if len(kinds) > 1:
         forest = RandomForestClassifier(numTrees=24, maxDepth=6, seed=7, minInstancesPerNode=1).fit(labelled)
-        judged = forest.transform(found).withColumn("chance", vector_to_array("probability")[1])
+        judged = forest.transform(found).withColumn("chance", F.coalesce("label", vector_to_array("probability")[1]))
     else:
-        judged = found.withColumn("chance", F.lit(kinds[0] if kinds else 1.0))
+        judged = found.withColumn("chance", F.coalesce("label", F.lit(kinds[0] if kinds else 1.0)))
     return judged.where(F.col("chance") >= least_chance).select("doc_id", "text_hash", F.col("candidate").alias("secret"), "start", "chance")
 
 

@@ -225,6 +225,25 @@ def test_secrets_are_hidden_in_rows_without_id_and_inside_longer_ones(spark):
     assert sorted(hidden) == sorted([f'token = "{REDACTED}"', f'token = "{REDACTED}" and token = "{REDACTED}"'] * 2)
 
 
+def test_secrets_are_found_in_every_form_of_assignment(spark):
+    # Keys, names and numbers below are made up for the test.
+    rng = random.Random(9)
+    key = lambda letters, size: "".join(rng.choice(letters) for _ in range(size))
+    digits, lower, upper = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    forms = ["API_TOKEN={}", "export AWS_SECRET_ACCESS_KEY={}\n", "https://x.example/a?page=2&api_key={}&b=1", "password: {}", 'MY_LONG_SERVICE_SECRET="{}"']
+    secrets = [key(digits + lower, 32) for _ in forms] + [key(lower + upper + digits, 38) + "==" for _ in forms] + ["kQzWvXpRtYbNmGhJdLsF" + key(digits, 1)]
+    texts = [form.format(secret) for form, secret in zip(forms * 2, secrets, strict=False)] + [f"secret={secrets[-1]}"]
+    plain = ["ghp_" + key(lower + upper + digits, 36), "AKIA" + key(upper + digits, 16)]
+    letters = ["qZwXeCrVtByNuMiKoLpJ", "hGtRfEdWsQaZxScDvFbG"]
+    texts += [f"we use {p} here" for p in plain] + [f"auth_token={p}" for p in letters]
+    harmless = ["Donaudampfschifffahrtsgesellschaft", "1234567890123456", "see/the/long/path/to/it", "part-of-file-00012-of-20", "_" * 30]
+    texts += [f"{before}{h} {words(rng, 5)}" for h in harmless for before in ("and then ", "the author of ", '<a href="')]
+    texts += ["commit " + key("0123456789abcdef", 40), "id 0b9c1d2e-3f40-4a5b-8c6d-7e8f9a0b1c2d"]
+    found = scan_secrets(documents(spark, texts)).collect()
+    assert {r["secret"] for r in found} == {*secrets, *plain, *letters}
+    assert all(texts[r["doc_id"]][r["start"] :].startswith(r["secret"]) for r in found)
+
+
 # Exact search
 
 
