@@ -126,6 +126,20 @@ def with_features(findings: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=[f"feature_{k}" for k in columns], outputCol="features").transform(flat).drop("made", *[f"feature_{k}" for k in columns])
 
 
+def training_sample(found: DataFrame, max_findings: int) -> DataFrame:
+    """``features`` and ``label`` of at most ``max_findings`` labelled findings, half of them for each label.
+
+    A finding that comes several times after the same words counts once, so a
+    passage copied many times cannot crowd out the others.
+    """
+    one_place = F.struct("path", "after")
+    different = found.where("label is not null").groupBy("candidate", "before").agg(F.min_by("features", one_place).alias("features"), F.min("label").alias("label"))
+    different = stored(different, "different-findings")
+    order = [F.xxhash64("candidate", "before"), "candidate", "before"]
+    secret, harmless = (different.where(F.col("label") == label).orderBy(*order).limit(max_findings // 2) for label in (1, 0))
+    return secret.unionAll(harmless).select("features", "label")
+
+
 def scan_secrets(documents: DataFrame, findings: DataFrame | None = None, max_findings: int = 20_000, least_chance: float = 0.5) -> DataFrame:
     """Secrets in ``documents``: doc_id, text_hash, secret, start, chance.
 
@@ -139,8 +153,7 @@ def scan_secrets(documents: DataFrame, findings: DataFrame | None = None, max_fi
     evident = evident_label(F.col("candidate"), F.col("before")) if findings is None else F.lit(None)
     found = stored(with_features(found.withColumn("label", evident.cast("double"))), "secret-candidates")
     if findings is None:
-        order = F.xxhash64("candidate", "before")
-        labelled = found.where("label is not null").orderBy(order).limit(max_findings).select("features", "label")
+        labelled = training_sample(found, max_findings)
     else:
         labelled = with_features(findings).select("features", F.col("label").cast("double").alias("label")).where("label is not null")
     kinds = [r["label"] for r in labelled.select("label").distinct().collect()]

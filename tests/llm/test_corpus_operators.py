@@ -17,7 +17,7 @@ from playlytics.llm.mixing import keep_chances, MixTargets, mix_documents, rake
 from playlytics.llm.packing import Pattern, best_fit, packed_documents, reduce_dominated, token_pieces, training_sequences, vocabulary_file
 from playlytics.llm.page_text import main_texts
 from playlytics.llm.quality_lines import judge_documents, train_line_field
-from playlytics.llm.secret_scan import REDACTED, redact_secrets, scan_secrets
+from playlytics.llm.secret_scan import REDACTED, evident_label, find_candidates, redact_secrets, scan_secrets, training_sample, with_features
 from playlytics.llm.sharding import hilbert_index, hilbert_shards
 from playlytics.llm.simhash import MASKS, keep_one_per_group, near_duplicate_groups
 from playlytics.llm.top_products import top_products
@@ -244,6 +244,20 @@ def test_secrets_are_found_in_every_form_of_assignment(spark):
     assert all(texts[r["doc_id"]][r["start"] :].startswith(r["secret"]) for r in found)
 
 
+@pytest.mark.parametrize("copied", ['token = "{}"', "card {} paid"])
+def test_copies_of_a_passage_do_not_crowd_the_training_sample(spark, copied):
+    # The keys and card numbers are made up for the test.
+    rng = random.Random(12)
+    secret, card = lambda: f"{rng.getrandbits(128):032x}", lambda: str(rng.randrange(10**15, 10**16))
+    passage = copied.format(secret() if "token" in copied else card())
+    texts = [passage] * 300 + [f'token = "{secret()}"' for _ in range(8)] + [f"card {card()} paid" for _ in range(8)]
+    found = find_candidates(documents(spark, texts))
+    found = with_features(found.withColumn("label", evident_label(F.col("candidate"), F.col("before")).cast("double")))
+    assert sorted(r["label"] for r in training_sample(found, 10).collect()) == [0.0] * 5 + [1.0] * 5
+    hits = {r["doc_id"] for r in scan_secrets(documents(spark, texts), max_findings=10).collect()}
+    assert hits >= {i for i, t in enumerate(texts) if "token" in t} and not hits & {i for i, t in enumerate(texts) if "card" in t}
+
+
 # Exact search
 
 
