@@ -9,9 +9,10 @@ aligned one after the other into a wrapper, a regular expression without unions:
 * a text that differs between pages becomes a text slot, one that never does stays
   template text.
 
-The wrapper then says which blocks are the article.  Wrappers can be aligned with
-each other as well, so every task first folds its own pages and only these small
-wrappers travel, one per host and batch.
+A host has a wrapper for each of its templates: pages share one when their blocks
+outside menus and the like mostly have the same paths.  The wrapper then says which
+blocks are the article.  Wrappers can be aligned with each other as well, so every
+task first folds its own pages and only these small wrappers travel.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -62,7 +64,7 @@ NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'
 # Path steps that hold no article text: by element, or by a word of their class, id or role.
 ASIDE = re.compile(
     r"/(?:nav|header|footer|aside|form|menu|dialog|head)(?=[/ ])"
-    r"|[ _-](?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar|aside|widget|footer|masthead|topbar"
+    r"|(?<![ _-]has)(?<![ _-]with)(?<![ _-]no)[ _-](?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar|aside|widget|footer|masthead|topbar"
     r"|comments?|respond|disqus|replies|notice|cookies?|consent|popup|modal|newsletter|subscribe|share|sharing|social|related|login|search"
     r"|navigation|complementary|contentinfo|alert)(?=[ _/-])",
     re.I,
@@ -118,7 +120,7 @@ def page_blocks(page: str) -> list[Block]:
         if name in ENDS:
             close(ENDS[name], ("ul", "ol", "dl", "table"))
         if name not in VOID:
-            marks = " ".join(re.sub(r"\d+", "0", next(filter(None, m), "")) for m in NAMES.findall(found[4])) if found[4] else ""
+            marks = " ".join(re.sub(r"\d+", "0", next(filter(None, m), "")) for m in NAMES.findall(found[4])) if found[4] and name not in ("html", "body") else ""
             open_elements.append((name, f"{open_elements[-1][1]}{name} {marks} /" if marks else f"{open_elements[-1][1]}{name}/"))
     text.append(page[at:])
     flush()
@@ -166,54 +168,112 @@ def align(one: list[Group], other: list[Group]) -> list[Group]:
     return folded
 
 
-def article_paths(wrapper: list[Group]) -> set[str]:
+@lru_cache(maxsize=1 << 16)
+def is_aside(path: str) -> bool:
+    """Whether an element or name on the path says that it holds no article text."""
+    return bool(ASIDE.search(path))
+
+
+def article_paths(wrapper: list[Group], compared: bool = False) -> set[str]:
     """Paths of the blocks that make up the article.
 
-    Menus, notices, comments and the like are left out by element and name.  If
-    an article element or name remains, its blocks are the article; otherwise all
-    remaining text slots are, as text that never changes belongs to the template.
-    A wrapper without text slots, as of a single page, keeps its template text.
+    Menus, notices, comments and the like are left out by element and name.  The
+    article is where texts differ between pages, above all in repeated groups.  An
+    article element or name marks its bounds if it holds at least half of that;
+    then its template text belongs to it as well.  A wrapper that was not
+    ``compared`` with a different page tells no template text and is judged by all
+    its texts, as is one without text slots.
     """
-    slots = [(path, constant is None) for paths, _, _, texts in wrapper for path, constant in zip(paths, texts, strict=True)]
-    slots = [(path, varies) for path, varies in slots if not ASIDE.search(path)]
-    inside = {path for path, _ in slots if ARTICLE.search(path)}
-    return inside or {path for path, varies in slots if varies} or {path for path, _ in slots}
+    slots = [(path, constant is None, 1 + repeated) for paths, _, repeated, texts in wrapper for path, constant in zip(paths, texts, strict=True) if not is_aside(path)]
+    varying = [(path, weight) for path, varies, weight in slots if varies or not compared] or [(path, weight) for path, _, weight in slots]
+    named = sum(weight for path, weight in varying if ARTICLE.search(path))
+    if named and 2 * named >= sum(weight for _, weight in varying):
+        return {path for path, _, _ in slots if ARTICLE.search(path)}
+    return {path for path, _ in varying}
+
+
+def body_paths(paths: Iterable[str]) -> frozenset[str]:
+    """The paths by which a template is known: those outside menus and the like."""
+    return frozenset(path for path in paths if not is_aside(path))
+
+
+def closest_template(own: frozenset[str], templates: list[frozenset[str]]) -> int | None:
+    """Number of the template that shares most paths with ``own``, at least half of the smaller set."""
+    shares = [len(own & other) / max(1, min(len(own), len(other))) if own and other else float(own == other) for other in templates]
+    best = max(range(len(shares)), key=shares.__getitem__, default=None)
+    return best if best is not None and shares[best] >= 0.5 else None
+
+
+class HostTemplates:
+    """The wrappers of one host, one per template."""
+
+    def __init__(self) -> None:
+        self.wrappers: list[list[Group]] = []
+        self.paths: list[frozenset[str]] = []
+        self.compared: list[bool] = []
+
+    def add(self, wrapper: list[Group], compared: bool = False) -> None:
+        """Align ``wrapper`` with that of its template, or start a new template."""
+        own = body_paths(path for group in wrapper for path in group[0])
+        at = closest_template(own, self.paths)
+        if at is None:
+            self.wrappers.append(wrapper)
+            self.paths.append(own)
+            self.compared.append(compared)
+        else:
+            self.compared[at] |= compared or self.wrappers[at] != wrapper
+            self.wrappers[at] = align(self.wrappers[at], wrapper)
+            self.paths[at] |= own
 
+    def written(self) -> str:
+        """The wrappers as text, each with whether different pages were compared."""
+        return json.dumps(list(zip(self.wrappers, self.compared, strict=True)))
 
-def _read(wrapper: str) -> list[Group]:
-    return [(tuple(paths), optional, repeated, tuple(texts)) for paths, optional, repeated, texts in json.loads(wrapper)]
+
+def _read(wrappers: str) -> list[tuple[list[Group], bool]]:
+    return [([(tuple(paths), optional, repeated, tuple(texts)) for paths, optional, repeated, texts in wrapper], compared) for wrapper, compared in json.loads(wrappers)]
 
 
 @lru_cache(maxsize=4096)
-def article_paths_of(wrapper: str) -> set[str]:
-    """``article_paths`` of a wrapper as written by ``host_wrappers``."""
-    return article_paths(_read(wrapper))
+def templates_of(wrappers: str) -> tuple[list[frozenset[str]], list[set[str]]]:
+    """Known paths and article paths of every template, from wrappers as written by ``host_wrappers``."""
+    read = _read(wrappers)
+    return [body_paths(path for group in wrapper for path in group[0]) for wrapper, _ in read], [article_paths(*known) for known in read]
+
+
+def article_text(blocks: list[Block], wrappers: str | None) -> str:
+    """The article of a page, by the wrapper of its template; a page without one is judged alone."""
+    known, articles = templates_of(wrappers) if wrappers else ([], [])
+    at = closest_template(body_paths(path for path, _ in blocks), known)
+    paths = article_paths(page_wrapper(blocks)) if at is None else articles[at]
+    return " ".join(text for path, text in blocks if path in paths)
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per host, from all pages of ``pages`` (``host``, ``html``): host, wrapper."""
+    """The wrappers of every host, from all pages of ``pages`` (``host``, ``html``): host, wrapper."""
 
-    def emitted(wrappers: dict[str, list[Group]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array([json.dumps(w) for w in wrappers.values()], pa.string())], names=["host", "wrapper"])
+    def emitted(hosts: dict[str, HostTemplates]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(hosts), pa.string()), pa.array([h.written() for h in hosts.values()], pa.string())], names=["host", "wrapper"])
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wrappers: dict[str, list[Group]] = {}
+            hosts: dict[str, HostTemplates] = defaultdict(HostTemplates)
             for host, page in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-                own = page_wrapper(page_blocks(page.as_py() or ""))
-                wrappers[host] = align(wrappers[host], own) if host in wrappers else own
-            yield emitted(wrappers)
+                hosts[host].add(page_wrapper(page_blocks(page.as_py() or "")))
+            yield emitted(hosts)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        host, wrapper = None, []
+        host, templates = None, HostTemplates()
         for batch in batches:
             for next_host, text in zip(batch["host"].to_pylist(), batch["wrapper"].to_pylist(), strict=True):
-                if next_host != host and host is not None:
-                    yield emitted({host: wrapper})
-                wrapper = align(wrapper, _read(text)) if next_host == host else _read(text)
-                host = next_host
+                if next_host != host:
+                    if host is not None:
+                        yield emitted({host: templates})
+                    host, templates = next_host, HostTemplates()
+                for wrapper, compared in _read(text):
+                    templates.add(wrapper, compared)
         if host is not None:
-            yield emitted({host: wrapper})
+            yield emitted({host: templates})
 
     schema = "host string, wrapper string"
     parts = pages.select("host", "html").mapInArrow(local, schema)
@@ -224,19 +284,16 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """Main text of every row of ``pages`` (``page_id``, ``url``, ``html``): page_id, url, text, n_chars.
 
     Blocks are joined by one blank in page order; ``n_chars`` counts code points.
-    A null or empty page has an empty text.  Pages without a host share a wrapper;
-    repeated rows get a text each, and an empty table gives an empty result.
+    A null or empty page has an empty text.  Pages without a host are
+    judged alone; repeated rows get a text each, and an empty table gives an empty result.
     """
     hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    wrappers = stored(host_wrappers(hosted), "page-wrappers")
+    wrappers = stored(host_wrappers(hosted.where("host != ''")), "page-wrappers")
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for page, wrapper in zip(batch["html"], batch["wrapper"].to_pylist(), strict=True):
-                paths = article_paths_of(wrapper)
-                texts.append(" ".join(text for path, text in page_blocks(page.as_py() or "") if path in paths))
+            texts = [article_text(page_blocks(page.as_py() or ""), wrappers) for page, wrappers in zip(batch["html"], batch["wrapper"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
     schema = T.StructType([pages.schema["page_id"], pages.schema["url"], T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
-    return hosted.join(wrappers, "host").select("page_id", "url", "html", "wrapper").mapInArrow(extracted, schema)
+    return hosted.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper").mapInArrow(extracted, schema)

@@ -326,6 +326,17 @@ def test_page_text_leaves_the_template_out(spark):
     assert (rows[8]["text"], rows[9]["n_chars"], rows[10]["text"]) == ("", 0, "plain")
 
 
+def test_every_template_of_a_host_has_its_own_article(spark):
+    article = "<body class='has-sidebar'><nav>Home</nav><article><h1>Title {0}</h1><p>One {0}<p>Two {0}</article><footer>End</footer>"
+    plain = "<body><nav>Home</nav><div class='text'><h2>Name {0}</h2><p>Three {0}<p>Four {0}</div><p>Printed on paper</p><footer>End</footer>"
+    teaser = "<body><div class='post'>Top {0}</div><table><tr><td>Five {0}<td>Six {0}<tr><td>Seven {0}<td>Eight {0}</table><h3>Nine {0}</h3>"
+    pages = [(i, "http://a.example/x" if i < 12 else None, (article, plain, teaser)[i % 3].format(i)) for i in range(15)]
+    texts = {r["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(texts[i] == f"Title {i} One {i} Two {i}" for i in range(0, 15, 3))
+    assert all(texts[i] == f"Name {i} Three {i} Four {i}" for i in range(1, 12, 3))
+    assert all(f"Five {i} Six {i} Seven {i} Eight {i} Nine {i}" in texts[i] for i in range(2, 15, 3))
+
+
 @pytest.mark.parametrize("made", [near_duplicate_groups, keep_one_per_group, packed_documents, hilbert_shards, scan_secrets, redact_secrets, mix_documents])
 def test_empty_tables_give_empty_results(spark, made):
     assert made(documents(spark, ["x"]).limit(0)).count() == 0
