@@ -22,7 +22,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from playlytics.llm.storage import stored
 
 END_OF_DOCUMENT = 2
+SPECIAL_TOKEN = "<|endoftext|>"  # a single token wherever it stands in a text; its id follows the ranks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECE = [
@@ -55,7 +56,7 @@ def tokenizer(vocabulary: str) -> tiktoken.Encoding:
     """The byte-level BPE whose ranks stand in the file ``vocabulary``."""
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL_TOKEN: len(ranks)})
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 1024) -> DataFrame:
@@ -68,7 +69,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 1024) ->
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, seen = tokenizer(vocabulary).encode_ordinary, TaskContext.get().partitionId(), defaultdict(int)
+        encode, part, seen = partial(tokenizer(vocabulary).encode, allowed_special="all"), TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part_of_batch, rows, owners = batch.slice(first, 256), [], []

@@ -73,7 +73,7 @@ def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
 
 
 def test_packing_round_trip(spark):
-    texts = odd_texts()
+    texts = [*odd_texts(), "one <|endoftext|> two<|endoftext|><|endoftext|>\n three <|endoftext"]
     table = documents(spark, texts)
     rows = packed_documents(table, with_ids=True).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
