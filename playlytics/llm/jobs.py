@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlytics.llm.centroids import cluster_vectors
+from playlytics.llm.exact_copies import exact_copy_groups
 from playlytics.llm.mixing import SHARES, mix_documents
 from playlytics.llm.packing import packed_documents
 from playlytics.llm.page_text import main_texts
@@ -18,6 +20,7 @@ from playlytics.llm.secret_scan import scan_secrets
 from playlytics.llm.sharding import hilbert_shards
 from playlytics.llm.simhash import near_duplicate_groups
 from playlytics.llm.storage import read_corpus_table
+from playlytics.llm.token_alignment import aligned_documents
 from playlytics.llm.top_products import top_products
 from playlytics.llm.url_filter import filter_urls
 
@@ -83,3 +86,18 @@ def mixed_sample_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The documents sampled to the target mix, with the chance that each had and the shares reached."""
     kept = mix_documents(read_corpus_table(spark, base_dir, "documents"))
     return kept.select("document.doc_id", "document.source", "document.lang", "topic", "tokens", "chance", *SHARES)
+
+
+def aligned_tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how common their links are."""
+    return aligned_documents(read_corpus_table(spark, base_dir, "documents"))
+
+
+def vector_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster, distance and centroid of every vector."""
+    return cluster_vectors(read_corpus_table(spark, base_dir, "embeddings"))
+
+
+def exact_copies_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of equal texts of every document, and which document of it stays."""
+    return exact_copy_groups(read_corpus_table(spark, base_dir, "documents"))

@@ -17,26 +17,21 @@ number among all pieces of that length.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlytics.llm.byte_tokens import encoder, vocabulary_file
 from playlytics.llm.storage import stored
 
 END_OF_DOCUMENT = 2
-SPECIAL_TOKEN = "<|endoftext|>"  # a single token wherever it stands in a text; its id follows the ranks
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECE = [
     T.StructField("piece", T.IntegerType()),
@@ -51,14 +46,6 @@ PIECE = [
 ARROW_TYPES = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "part": pa.int32(), "nth": pa.int64()}
 
 
-@lru_cache(maxsize=4)
-def tokenizer(vocabulary: str) -> tiktoken.Encoding:
-    """The byte-level BPE whose ranks stand in the file ``vocabulary``."""
-    with open(vocabulary, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL_TOKEN: len(ranks)})
-
-
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 1024) -> DataFrame:
     """Tokenise every whole text and cut it: doc_id, piece, start, length, ids, part, nth.
 
@@ -69,7 +56,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 1024) ->
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, seen = partial(tokenizer(vocabulary).encode, allowed_special="all"), TaskContext.get().partitionId(), defaultdict(int)
+        encode, part, seen = encoder(vocabulary, special=True), TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part_of_batch, rows, owners = batch.slice(first, 256), [], []
@@ -192,11 +179,6 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     return ranked.mapInArrow(placed, schema)
 
 
-def vocabulary_file(folder: str | None = None) -> str:
-    """The byte-level vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-
-
 def packed_documents(documents: DataFrame, vocabulary: str | None = None, capacity: int = 1024, with_ids: bool = False) -> DataFrame:
     """Pack every document: doc_id, piece, start, length, ids_crc32, sequence_id, offset, and ``ids`` on request.
 
