@@ -7,6 +7,7 @@ import os
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -37,13 +38,13 @@ def long_text_tokenizer(vocabulary: str, special: bool) -> Tokenizer:
     return found
 
 
-def encoder(vocabulary: str, special: bool) -> Callable[[str], list[int]]:
+def encoder(vocabulary: str, special: bool) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids; ``special`` makes the special token's text a single id."""
-    fast = tokenizer(vocabulary)
+    fast, allowed = tokenizer(vocabulary), {SPECIAL_TOKEN} if special else set()
 
-    def encode(text: str) -> list[int]:
+    def encode(text: str) -> np.ndarray:
         if len(text) > LONG_TEXT:
-            return long_text_tokenizer(vocabulary, special).encode(text, add_special_tokens=False).ids
-        return fast.encode(text, allowed_special="all") if special else fast.encode_ordinary(text)
+            return np.array(long_text_tokenizer(vocabulary, special).encode(text, add_special_tokens=False).ids, np.uint32)
+        return fast.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
 
     return encode

@@ -61,7 +61,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 1024) ->
             for first in range(0, batch.num_rows, 256):
                 part_of_batch, rows, owners = batch.slice(first, 256), [], []
                 for i, text in enumerate(part_of_batch["text"]):
-                    ids = np.array([*encode(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                    ids = np.append(encode(text.as_py() or ""), END_OF_DOCUMENT).astype("<u4")
                     start, piece = 0, 0
                     while start < len(ids):
                         length = (len(ids) - start - 1) % capacity + 1 if not start else capacity

@@ -37,23 +37,26 @@ from playlytics.llm.storage import stored
 TABLE_PAIRS = 1 << 24  # about 18 bytes each
 BLOCK_CHARS = 1 << 20
 LIST_PAIRS = 1 << 16
-PAIR = 1 << 32  # a pair of ids is one number: a * PAIR + b
+PAIR = 1 << 17  # a pair of ids is one number, a * PAIR + b; no vocabulary has more ids
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 LOOKED_UP = ("n_best", "count_sum")
 
 
-@dataclass(frozen=True)
+NO_IDS = np.empty(0, np.uint32)
+
+
+@dataclass(frozen=True, eq=False)
 class PieceVocabulary:
     """A sentencepiece model with the bytes that each piece stands for."""
 
     model: sentencepiece.SentencePieceProcessor
     piece_bytes: list[bytes]
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of " " and the text, or none when their bytes differ from it."""
-        ids = self.model.encode(text)
-        return ids if b"".join([self.piece_bytes[i] for i in ids]) == b" " + text.encode() else []
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of " " and each text, or none when the text is empty or their bytes differ from it."""
+        found = zip(texts, self.model.encode(texts, num_threads=1), strict=True)
+        return [ids if text and b"".join([self.piece_bytes[i] for i in ids]) == b" " + text.encode() else [] for text, ids in found]
 
 
 @lru_cache(maxsize=2)
@@ -65,6 +68,11 @@ def piece_vocabulary(path: str) -> PieceVocabulary:
     )
 
 
+@lru_cache(maxsize=2)
+def piece_lengths(pieces: PieceVocabulary) -> np.ndarray:
+    return np.array([len(p) for p in pieces.piece_bytes])
+
+
 @lru_cache(maxsize=2)
 def byte_lengths(vocabulary: str) -> np.ndarray:
     ranks = tokenizer(vocabulary)
@@ -104,48 +112,47 @@ class Aligned:
         left = np.repeat(np.arange(len(a)), repeats)
         right = np.arange(len(left)) + np.repeat(first[group_a] - np.cumsum(repeats) + repeats, repeats)
         document, pair, links = self.document_of_group[group_a[left]], a[left] * PAIR + b[right], times_a[left] * times_b[right]
-        order = np.lexsort((pair, document))
-        document, pair, links = document[order], pair[order], links[order]
-        starts = np.flatnonzero((np.diff(document, prepend=-1) != 0) | (np.diff(pair, prepend=-1) != 0))
-        return document[starts], pair[starts], np.add.reduceat(links, starts) if len(starts) else links
+        both = document * PAIR**2 + pair
+        order = np.argsort(both)
+        starts = np.flatnonzero(np.diff(both[order], prepend=-1))
+        first = order[starts]
+        return document[first], pair[first], np.add.reduceat(links[order], starts) if len(starts) else links
 
     def digests(self) -> list[str]:
         """Per document the SHA-256 of its groups as ``a1,a2|b1;a3|b2``; "" without tokens."""
         last_a, last_b = (np.diff(g, append=-1) != 0 for g in (self.group_of_a, self.group_of_b))
         written = np.empty(len(self.a) + len(self.b), object)
-        place_a = np.arange(len(self.a)) + np.searchsorted(self.group_of_b, self.group_of_a, "left")
-        place_b = np.arange(len(self.b)) + np.searchsorted(self.group_of_a, self.group_of_b, "right")
-        written[place_a] = _names()[self.a + last_a * _MOST_IDS]
-        written[place_b] = _names()[self.b + last_b * 2 * _MOST_IDS]
+        sizes_a, sizes_b = (np.bincount(g, minlength=len(self.document_of_group)) for g in (self.group_of_a, self.group_of_b))
+        place_a = np.arange(len(self.a)) + (np.cumsum(sizes_b) - sizes_b)[self.group_of_a]
+        place_b = np.arange(len(self.b)) + np.cumsum(sizes_a)[self.group_of_b]
+        written[place_a] = _names()[self.a + last_a * PAIR]
+        written[place_b] = _names()[self.b + last_b * 2 * PAIR]
         ends = np.cumsum(self.per_document(self.group_of_a) + self.per_document(self.group_of_b)).tolist()
         texts = ("".join(written[start:end]) for start, end in zip([0, *ends], ends, strict=False))
         return [hashlib.sha256(text[:-1].encode()).hexdigest() if text else "" for text in texts]
 
 
-_MOST_IDS = 1 << 17
-
-
 @lru_cache(maxsize=1)
 def _names() -> np.ndarray:
     """Every id as text, followed by ``,``, ``|`` or ``;``."""
-    return np.array([f"{i}{mark}" for mark in ",|;" for i in range(_MOST_IDS)], object)
+    return np.array([f"{i}{mark}" for mark in ",|;" for i in range(PAIR)], object)
 
 
 def align(texts: list[str | None], folder: str) -> Aligned:
     """Align both tokenizations of whole texts."""
     vocabulary = vocabulary_file(folder)
     encode, pieces = encoder(vocabulary, special=False), piece_vocabulary(os.path.join(folder, "piece_bpe_32k.model"))
-    tokens_a, tokens_b = [], []
-    for text in texts:
-        b = pieces.encode(text) if text else []
-        tokens_b.append(b)
-        tokens_a.append(encode(" " + text) if b else [])
-    a, b = (np.fromiter(chain.from_iterable(tokens), np.int64) for tokens in (tokens_a, tokens_b))
-    ends_a = np.cumsum(byte_lengths(vocabulary)[a])
-    ends_b = np.cumsum(np.array([len(p) for p in pieces.piece_bytes])[b])
-    cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
-    group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+    tokens_b = pieces.encode([text or "" for text in texts])
+    tokens_a = [encode(" " + text) if ids else NO_IDS for text, ids in zip(texts, tokens_b, strict=True)]
+    a, b = np.concatenate(tokens_a).astype(np.int64), np.fromiter(chain.from_iterable(tokens_b), np.int64)
+    ends_a, ends_b = np.cumsum(byte_lengths(vocabulary)[a]), np.cumsum(piece_lengths(pieces)[b])
+    ends_here = np.zeros((ends_a[-1] if len(a) else 0) + 1, np.int32)
+    ends_here[ends_a] = 1
+    cut = np.zeros_like(ends_here)
+    cut[ends_b] = ends_here[ends_b]
+    cuts_before = np.cumsum(cut) - cut
     document = np.repeat(np.arange(len(texts)), [len(ids) for ids in tokens_a])
+    group_a, group_b = cuts_before[ends_a], cuts_before[ends_b]
     return Aligned(a, b, group_a, group_b, document[np.diff(group_a, prepend=-1) != 0], len(texts))
 
 

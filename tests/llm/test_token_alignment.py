@@ -102,4 +102,4 @@ def test_repeated_rows_long_runs_and_empty_tables(spark):
 def test_byte_ids_of_a_text_of_two_million_blanks():
     text = "made up " + " " * 2_000_000 + "<|endoftext|> end"
     bpe = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    assert encoder(vocabulary_file(), special=True)(text) == bpe.encode(text, add_special_tokens=False).ids
+    assert encoder(vocabulary_file(), special=True)(text).tolist() == bpe.encode(text, add_special_tokens=False).ids
