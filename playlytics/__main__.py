@@ -3,6 +3,7 @@
     python -m playlytics refresh-lookups --loads <folder> --store <folder> [--lookup <name>=<value fields> ...]
     python -m playlytics report-run --web <folder> --mobile <folder> --store <folder> --out <folder> [--corrected]
     python -m playlytics incremental-run --web <folder> --mobile <folder> --store <folder> --out <folder> [--corrected]
+    python -m playlytics retry-failed --out <folder>
 
 ``refresh-lookups`` reads lookup load files laid out as
 ``<loads>/lookup=<name>/load_id=<n>/*.txt`` and merges them into the keyed
@@ -13,7 +14,9 @@ the export and the five reports under ``<out>/<run stamp>/reports``; it
 prints one line per output and exits non-zero if any output failed.
 ``incremental-run`` takes only files that landed since its last call with the
 same ``--out``: it adds their plays to ``<out>/store`` and writes their reports
-under ``<out>/runs/run=<n>/reports``.
+under ``<out>/runs/run=<n>/reports``.  Every output is logged with the reason of a
+failure in the folder ``run_log`` beside them; ``retry-failed`` takes the folder that
+holds it, writes the failed outputs once more and leaves the others untouched.
 
 All need ``spark.checkpoint.dir`` to name a folder every executor can reach
 (pass it with ``--conf`` to ``spark-submit``, or set it in the cluster's
@@ -25,9 +28,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.plans.batch import batch_report_run
+from playlytics.plans.run_log import log_attempt, open_failures, read_run_log, retry_failed
 from playlytics.plans.stores import current_lookups_from_store, refresh_lookups
 from playlytics.plans.workspace import new_run_stamp, shared_dir
 from playlytics.profile import CORRECTED, FAITHFUL
@@ -49,9 +53,19 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument("--store", required=True)
         run.add_argument("--out", required=True)
         run.add_argument("--corrected", action="store_true", help="one time unit and no lines lost to a blank last field")
+    retry = sub.add_parser("retry-failed", help="write the failed outputs of earlier runs once more")
+    retry.add_argument("--out", required=True)
     return parser
 
 
+def _report_failures(failed: DataFrame) -> int:
+    """Name every output that is still missing; the exit code."""
+    rows = failed.orderBy("run", "output").collect()
+    for row in rows:
+        print(f"run {row['run']}: {row['output']} failed: {row['reason']}", file=sys.stderr)
+    return 1 if rows else 0
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"playlytics {args.command}").getOrCreate()
@@ -63,31 +77,24 @@ def main(argv: list[str] | None = None) -> int:
         for row in tables.groupBy("lookup").count().orderBy("lookup").collect():
             print(f"{row['lookup']}\t{row['count']} keys")
         return 0
+    out = args.out.rstrip("/")
+    if args.command == "retry-failed":
+        return _report_failures(retry_failed(spark, f"{out}/run_log"))
     profile = CORRECTED if args.corrected else FAITHFUL
+    lookups = current_lookups_from_store(spark, args.store)
     if args.command == "incremental-run":
-        lookups = current_lookups_from_store(spark, args.store)
-        plays = run_incremental_file_reports(spark, args.web, args.mobile, lookups, args.out.rstrip("/"), profile)
+        plays = run_incremental_file_reports(spark, args.web, args.mobile, lookups, out, profile)
         print(f"plays in the store\t{plays.count()}")
-        return 0
+        return _report_failures(open_failures(read_run_log(spark, f"{out}/run_log")))
     stamp = new_run_stamp()
-    result = batch_report_run(
-        spark,
-        args.web,
-        args.mobile,
-        current_lookups_from_store(spark, args.store),
-        f"{args.out.rstrip('/')}/{stamp}",
-        stamp,
-        profile,
-    )
+    run_dir = f"{out}/{stamp}"
+    result = batch_report_run(spark, args.web, args.mobile, lookups, run_dir, stamp, profile)
+    log_attempt(result, f"{run_dir}/run_log", int(stamp), f"{run_dir}/enriched_plays")
     for row in result.feed_counts.collect():
         print(f"plays kept from {row['source']}\t{row['n_rows']}")
-    failed = 0
     for row in result.status.collect():
         print(f"{row['output']}_{stamp}\t{row['status']}\t{row['row_count']}")
-        failed += row["status"] != "ok"
-    for name, reason in result.errors.items():
-        print(f"{name}_{stamp} failed: {reason}", file=sys.stderr)
-    return 1 if failed else 0
+    return _report_failures(open_failures(read_run_log(spark, f"{run_dir}/run_log")))
 
 
 if __name__ == "__main__":

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from playlytics.functions import cut_key, digits_to_long, follow_list, utc_date
 from playlytics.operators.lookups import LOOKUP_SPECS, CurrentLookups
+from playlytics.plans.workspace import fresh_subdir
 
 SNAPSHOT_SCHEMA = T.StructType(
     [
@@ -130,9 +131,10 @@ def write_daily_partitions(enriched: DataFrame, path: str) -> DataFrame:
 
 
 def current_lookups_from_store(spark: SparkSession, store: str) -> CurrentLookups:
-    """The four lookups, reduced to one row per cut key, from the keyed tables in ``store``.
+    """The four lookups as stored tables of one row per cut key, from the keyed tables in ``store``.
 
-    Every keyed table must exist; a missing one fails at once.
+    Every keyed table must exist; a missing one fails at once.  Stored, so that joins with
+    plays can split a hot key.
     """
     tables = {name: read_keyed_table(spark, store, name) for name in LOOKUP_SPECS}
 
@@ -158,7 +160,7 @@ def current_lookups_from_store(spark: SparkSession, store: str) -> CurrentLookup
         one_value("song_artist", "song_id", "lookup_artist_id"),
         follows,
         subs,
-    )
+    ).stored(fresh_subdir(spark, "current_lookups"))
 
 
 def upsert_with_changes(spark: SparkSession, store: str, lookup: str, load_rows: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
-
 from playlytics.__main__ import main
 from playlytics.plans import batch
 from playlytics.plans.stores import read_keyed_table
@@ -70,11 +68,15 @@ def test_incremental_run_takes_only_new_files(spark, scratch_dir, capsys, monkey
     _write(f"{mobile}/day2/a.txt", "too,few\nU2,S1,A1,1,150,160,,ST1,0,1,0\n")
     with monkeypatch.context() as failing:
         failing.setattr(batch, "write_report_csv", lambda *args, **kwargs: 1 / 0)
-        with pytest.raises(Exception, match="ZeroDivisionError"):
-            main(run)
-    assert main(run) == 0 and main(run) == 0
+        assert main(run) == 1
+    assert "run 1: Top10Stations failed: ZeroDivisionError" in capsys.readouterr().err
+    _write(f"{mobile}/day3/a.txt", "too,few\n")
+    assert main(run) == 1  # the new run goes on; the earlier failures are still named
+    assert sorted(os.listdir(f"{out}/runs")) == ["run=0", "run=2"]
+    assert main(["retry-failed", "--out", out]) == 0
+    assert main(run) == 0
     counts = [line for line in capsys.readouterr().out.splitlines() if line.startswith("plays in the store")]
-    assert counts == ["plays in the store\t0", "plays in the store\t2", "plays in the store\t2"]
+    assert counts == ["plays in the store\t2", "plays in the store\t2"]
     kept = spark.read.parquet(f"{out}/store").select("source", "file_name", "row_no", "user_id", "resolved_geo_cd").collect()
     assert sorted(map(tuple, kept)) == [("mobile", "day2/a.txt", 2, "U2", "X"), ("web", "day2/a.xml", 2, "U1", "X")]
     assert len(os.listdir(f"{out}/runs/run=1/reports")) == 6
