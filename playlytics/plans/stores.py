@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from playlytics.functions import cut_key, digits_to_long, follow_list, utc_date
 from playlytics.operators.lookups import LOOKUP_SPECS, CurrentLookups
+from playlytics.operators.reach import SUMMARY_SCHEMA, day_summaries, merge_summaries
 from playlytics.plans.workspace import fresh_subdir
 
 SNAPSHOT_SCHEMA = T.StructType(
@@ -55,6 +56,24 @@ def _complete_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(found)
 
 
+def newest_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType | str) -> DataFrame:
+    """The newest complete snapshot under ``table_dir``; empty when there is none."""
+    snapshots = _complete_snapshots(spark, table_dir)
+    if not snapshots:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table_dir}/snapshot={snapshots[-1]}")
+
+
+def write_snapshot(rows: DataFrame, table_dir: str) -> DataFrame:
+    """Write ``rows`` as the next snapshot; one that failed midway keeps its number and is never read."""
+    spark = rows.sparkSession
+    fs, hpath = filesystem_for(spark, table_dir)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    target = f"{table_dir}/snapshot={max((int(n.split('=', 1)[1]) for n in names if n.startswith('snapshot=')), default=0) + 1}"
+    rows.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 def read_keyed_table(spark: SparkSession, store: str, lookup: str, create: bool = False) -> DataFrame:
     """The newest complete snapshot of a keyed lookup table.
 
@@ -80,13 +99,8 @@ def merge_loads(snapshot: DataFrame, load_rows: DataFrame) -> DataFrame:
 
 def apply_loads(spark: SparkSession, store: str, lookup: str, load_rows: DataFrame) -> DataFrame:
     """Merge load rows into one keyed table, creating it if absent; returns the new snapshot."""
-    table_dir = f"{store}/{lookup}"
-    snapshots = _complete_snapshots(spark, table_dir)
     current = read_keyed_table(spark, store, lookup, create=True)
-    merged = merge_loads(current, load_rows)
-    target = f"{table_dir}/snapshot={(snapshots[-1] + 1) if snapshots else 1}"
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(target)
+    return write_snapshot(merge_loads(current, load_rows), f"{store}/{lookup}")
 
 
 def refresh_lookups(spark: SparkSession, store: str, load_rows: DataFrame, lookups: Iterable[str] = tuple(LOOKUP_SPECS)) -> DataFrame:
@@ -163,6 +177,22 @@ def current_lookups_from_store(spark: SparkSession, store: str) -> CurrentLookup
     ).stored(fresh_subdir(spark, "current_lookups"))
 
 
+def add_to_reach(spark: SparkSession, store: str, enriched: DataFrame) -> DataFrame:
+    """Add plays to the stored listener summaries per day and station; returns all summaries."""
+    stored = newest_snapshot(spark, store, SUMMARY_SCHEMA)
+    return write_snapshot(merge_summaries(stored, day_summaries(enriched)), store)
+
+
+def close_statements(spark: SparkSession, store: str, statements: DataFrame) -> DataFrame:
+    """Store the royalty statements of months that have none yet; closed ones stay as they were.
+
+    ``statements`` must come from all plays received so far, so that none is paid again.
+    """
+    closed = newest_snapshot(spark, store, statements.schema)
+    new = statements.join(closed.select("statement_month").distinct(), "statement_month", "left_anti")
+    return write_snapshot(closed.unionByName(new), store)
+
+
 def upsert_with_changes(spark: SparkSession, store: str, lookup: str, load_rows: DataFrame) -> DataFrame:
     """Merge one load into a keyed table as a new snapshot and classify every key.
 

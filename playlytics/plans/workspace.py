@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,3 +33,10 @@ def new_run_stamp() -> str:
 def fresh_subdir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared folder for one run of ``purpose``."""
     return f"{shared_dir(spark)}/{purpose}/{new_run_stamp()}-{uuid.uuid4().hex[:8]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back, so that later steps don't repeat its work."""
+    path = fresh_subdir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -81,6 +81,13 @@ def test_incremental_run_takes_only_new_files(spark, scratch_dir, capsys, monkey
     assert sorted(map(tuple, kept)) == [("mobile", "day2/a.txt", 2, "U2", "X"), ("web", "day2/a.xml", 2, "U1", "X")]
     assert len(os.listdir(f"{out}/runs/run=1/reports")) == 6
 
+    _write(f"{loads}/lookup=station_geo/load_id=2/a.txt", "ST1,Y\n")  # both stored plays take their geo code from it
+    refresh = ["refresh-lookups", "--loads", loads, "--store", store, "--plays", out]
+    assert main(refresh) == 0 and main(refresh) == 0
+    counts = [line for line in capsys.readouterr().out.splitlines() if line.startswith("plays that changed")]
+    assert counts == ["plays that changed\t2", "plays that changed\t0"]
+    assert {r[0] for r in spark.read.parquet(f"{out}/store").select("resolved_geo_cd").collect()} == {"Y"}
+
 
 def test_refresh_of_a_lookup_of_another_name(spark, scratch_dir):
     # Made-up genres of songs, with two value fields.
