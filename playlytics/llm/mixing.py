@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlytics.llm.storage import stored
-from playlytics.llm.text_blocks import counts_between, text_blocks, word_starts
+from playlytics.llm.text_blocks import IS_SPACE, counts_between, text_blocks, word_starts
 
 DIMENSIONS = ("source", "lang", "topic")
 SHARES = tuple(f"{name}_share" for name in DIMENSIONS)
@@ -51,16 +52,34 @@ class MixTargets:
     topic: float = 0.9
 
 
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2**64, and their inverses."""
+    base = 0x9E3779B97F4A7C15
+    both = []
+    for factor in (base, pow(base, -1, 1 << 64)):
+        steps = np.full(size, factor, np.uint64)
+        steps[0] = 1
+        both.append(np.cumprod(steps))
+    return both[0], both[1]
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of every whole word; it depends on the word's bytes alone.
+
+    The bytes are digits of one long number, blanks counting nothing.  A word is the
+    difference of two running sums, moved back to the first place.
+    """
+    powers, inverses = _powers(1 << max(len(data), 1).bit_length())
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(np.where(IS_SPACE[data], 0, data).astype(np.uint64) * powers[: len(data)])])
+    words = np.diff(sums[np.append(starts, len(data))]) * inverses[starts]
+    return words ^ (words >> np.uint64(29))
+
+
 def word_vectors(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A unit vector of hashed word counts per text; a word is known by its first six bytes."""
+    """A unit vector of hashed word counts per text."""
     starts = word_starts(data, bounds)
-    padded = np.concatenate([data, np.zeros(6, np.uint8)])
-    key, open_word = np.zeros(len(starts), np.uint32), np.ones(len(starts), bool)
-    for i in range(6):
-        letter = padded[starts + i]
-        open_word &= letter > 0x20
-        key = np.where(open_word, key * np.uint32(0x01000193) + letter, key)
-    bucket = (key ^ (key >> np.uint32(15))) % BUCKETS
+    bucket = (word_hashes(data, starts) % np.uint64(BUCKETS)).astype(np.int64)
     owner = np.repeat(np.arange(len(bounds) - 1), counts_between(starts, bounds))
     counts = np.sqrt(np.bincount(owner * BUCKETS + bucket, minlength=(len(bounds) - 1) * BUCKETS).reshape(-1, BUCKETS))
     return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
@@ -168,6 +187,60 @@ def reached_shares(cells: list[tuple], chances: list[float]) -> list[tuple[float
     return list(zip(*shares, strict=True))
 
 
+def rake_large_table(
+    cells: DataFrame, targets: MixTargets, explicit: dict[str, dict] | None = None, keep: float | None = None, rounds: int = 300, tolerance: float = 1e-6
+) -> DataFrame:
+    """``keep_chances`` and ``reached_shares`` for any number of cells, as a table: source, lang, topic, chance and shares.
+
+    Every step sums the kept tokens per value in Spark and scales the cells by it.
+    """
+    explicit, total = explicit or {}, cells.agg(F.sum("tokens")).first()[0] or 0
+    cells, budget = cells.withColumn("chance", F.lit(1.0)), 1.0
+
+    def summed(rows: DataFrame, name: str, whole: float) -> DataFrame:
+        """Every cell with ``now``, the share of the kept tokens that its value of ``name`` has."""
+        now = rows.groupBy(F.col(name).alias("value")).agg((F.sum(F.col("tokens") * F.col("chance")) / F.lit(whole)).alias("now"))
+        return rows.join(now, F.col(name).eqNullSafe(F.col("value"))).drop("value")
+
+    if total:
+        for name in DIMENSIONS:
+            shares = cells.groupBy(name).agg((F.sum("tokens") / F.lit(float(total))).alias("present"))
+            if name in explicit:
+                asked = cells.sparkSession.createDataFrame(list(explicit[name].items()), T.StructType([T.StructField("value", cells.schema[name].dataType), T.StructField("wanted", T.DoubleType())]))
+                shares = shares.join(asked, F.col(name).eqNullSafe(F.col("value")), "left").select(name, "present", F.coalesce("wanted", F.lit(0.0)).alias("wanted"))
+                scarcest, reachable = shares.where("wanted > 0 AND present > 0").agg(F.min(F.col("present") / F.col("wanted")), F.sum("wanted")).first()
+                budget = min(budget, min(scarcest or 1.0, 1.0) * (reachable or 0.0))
+            else:
+                shares = shares.withColumn("wanted", F.pow("present", F.lit(getattr(targets, name))))
+            shares = stored(shares, "mix-targets")
+            scale = shares.agg(F.sum("wanted")).first()[0]
+            named = shares.select(F.col(name).alias("value"), (F.col("wanted") / F.lit(scale)).alias(f"{name}_target"))
+            cells = cells.join(named, F.col(name).eqNullSafe(F.col("value"))).drop("value")
+        budget = budget if keep is None else keep
+        cells = stored(cells.withColumn("chance", F.lit(float(budget))), "mix-cells")
+        for step in range(rounds + 1):
+            before = cells.withColumn("before", F.col("chance"))
+            for name in DIMENSIONS:
+                part = summed(before, name, budget * total)
+                factor = F.when(F.col("now") > 0, F.col(f"{name}_target") / F.col("now"))
+                if step < rounds:
+                    scaled = F.least(F.lit(1.0), F.col("chance") * F.coalesce(factor, F.lit(0.0)))
+                else:  # later groupings may have raised what earlier ones thinned
+                    scaled = F.col("chance") * F.least(F.lit(1.0), F.coalesce(factor, F.lit(1.0)))
+                before = part.withColumn("chance", scaled).drop("now")
+            moved = stored(before, "mix-cells")
+            if step < rounds and moved.agg(F.max(F.abs(F.col("chance") - F.col("before")))).first()[0] < tolerance:
+                rounds = step + 1
+            cells = moved.drop("before")
+            if step >= rounds:
+                break
+        cells = cells.withColumn("chance", F.when(F.col("tokens") > 0, F.col("chance")).otherwise(1.0))
+    kept = max(cells.agg(F.sum(F.col("tokens") * F.col("chance"))).first()[0] or 0.0, 1e-300)
+    for name in DIMENSIONS:
+        cells = summed(cells, name, kept).withColumnRenamed("now", f"{name}_share")
+    return cells.select(*DIMENSIONS, "chance", *SHARES)
+
+
 def chance_number(keys: list[Column], seed: int = 0) -> Column:
     """A number from 0 up to 1 that depends on the keys and the seed alone."""
     return F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
@@ -180,7 +253,7 @@ def mix_documents(
     sample: TopicSample = TopicSample(),
     keep: float | None = None,
     seed: int = 0,
-    max_cells: int = 1_000_000,
+    driver_cells: int = 1_000_000,
 ) -> DataFrame:
     """Sample ``documents`` to the target mix: struct ``document``, ``topic``, ``tokens``, ``chance``
     and the shares reached, ``source_share``, ``lang_share`` and ``topic_share``.
@@ -188,20 +261,21 @@ def mix_documents(
     ``explicit`` gives target shares per value for a dimension, instead of the
     powers in ``targets``.  ``keep`` sets a smaller budget, as a share of all
     tokens (see ``keep_chances``).  A null source or language is a value of its own.
-    Repeated rows are kept or left together; rows without words stay.  The cells
-    are raked on the driver: more than ``max_cells`` raise an error, and sources
-    should then be grouped first.
+    Repeated rows are kept or left together; rows without words stay.  Up to
+    ``driver_cells`` cells are raked on the driver, more of them in Spark, with the
+    same result.
     """
     placed = with_topics(documents, fit_topics(documents, sample))
     keys = [F.col("document.source").alias("source"), F.col("document.lang").alias("lang"), "topic"]
-    cells = [tuple(r) for r in placed.groupBy(*keys).agg(F.sum("tokens").alias("tokens")).limit(max_cells + 1).collect()]
-    if len(cells) > max_cells:
-        raise ValueError(f"over {max_cells} cells of source, language and topic; group the sources first")
-    chances = keep_chances(cells, targets, explicit, keep)
-    rows = [(*c[:3], float(p), *reached) for c, p, reached in zip(cells, chances, reached_shares(cells, chances), strict=True)]
-    types = {f.name: f.dataType for f in placed.schema["document"].dataType}
-    schema = T.StructType([T.StructField("source", types["source"]), T.StructField("lang", types["lang"]), T.StructField("of_topic", T.IntegerType()), *[T.StructField(c, T.DoubleType()) for c in ("chance", *SHARES)]])
-    table = stored(documents.sparkSession.createDataFrame(rows, schema), "mix-chances")  # of known size, mostly small
+    sums = stored(placed.groupBy(*keys).agg(F.sum("tokens").alias("tokens")), "mix-sums")
+    if sums.count() > driver_cells:
+        table = rake_large_table(sums, targets, explicit, keep)
+    else:
+        cells = [tuple(r) for r in sums.collect()]
+        chances = keep_chances(cells, targets, explicit, keep)
+        rows = [(*c[:3], float(p), *reached) for c, p, reached in zip(cells, chances, reached_shares(cells, chances), strict=True)]
+        table = documents.sparkSession.createDataFrame(rows, T.StructType([*sums.schema.fields[:3], *[T.StructField(c, T.DoubleType()) for c in ("chance", *SHARES)]]))
+    table = stored(table.withColumnRenamed("topic", "of_topic"), "mix-chances")  # of known size, mostly small
     same = F.col("document.source").eqNullSafe(F.col("source")) & F.col("document.lang").eqNullSafe(F.col("lang")) & (F.col("topic") == F.col("of_topic"))
     number = chance_number([F.col("document.doc_id"), F.col("document.text")], seed)  # the text parts rows without a doc_id
     return placed.join(table, same).where(number < F.col("chance")).select("document", "topic", "tokens", "chance", *SHARES)

@@ -54,19 +54,26 @@ ENDS_PARAGRAPH = frozenset(
     "ol p pre section table ul".split()
 )
 
+# A quote counts only where a value begins, as in browsers; elsewhere it is a letter like others.
+ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({UNREAD})\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*\Z""",
+    rf"""<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>]){ATTRIBUTES}(?<=/)>|<({UNREAD})(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"""
+    rf"""|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*\Z""",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
-# Path steps that hold no article text: by element, or by a word of their class, id or role.
+# Path steps that hold no article text: by element, or by a word of their class, id or role.  The
+# words of the second line also begin names of article sections (related-work, search-methods), so they
+# count only at the end of a name or before a word for a part of the page.
+PAGE_PART = "posts?|articles?|links?|stories|items?|list|form|box|bar|field|buttons?|icons?|media|slot|unit|container|wrapper|block|top|bottom|left|right|0"
 ASIDE = re.compile(
     r"/(?:nav|header|footer|aside|form|menu|dialog|head)(?=[/ ])"
-    r"|(?<![ _-]has)(?<![ _-]with)(?<![ _-]no)[ _-](?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar|aside|widget|footer|masthead|topbar"
-    r"|comments?|respond|disqus|replies|notice|cookies?|consent|popup|modal|newsletter|subscribe|share|sharing|social|related|login|search"
-    r"|navigation|complementary|contentinfo|alert)(?=[ _/-])",
+    r"|(?<![ _-]has)(?<![ _-]with)(?<![ _-]no)[ _-](?:"
+    rf"(?:ads?|banner|promo|related|search|social|share|sharing|notice|alert)(?:[_-](?:{PAGE_PART}))*(?=[ /])"
+    r"|(?:advert\w*|sponsor\w*|nav\w*|menu\w*|breadcrumbs?|side-?bar|aside|widget|footer|masthead|topbar"
+    r"|comments?|respond|disqus|replies|cookies?|consent|popup|modal|newsletter|subscribe|login"
+    r"|navigation|complementary|contentinfo)(?=[ _/-]))",
     re.I,
 )
 ARTICLE = re.compile(r"/(?:article|main)(?=[/ ])|[ _-](?:article\w*|main|post|entry|content|story)(?=[ _/-])", re.I)
@@ -78,35 +85,45 @@ Group = tuple[tuple[str, ...], bool, bool, tuple[int | None, ...]]  # paths, opt
 def page_blocks(page: str) -> list[Block]:
     """(path, text) of every block of text, in page order.
 
-    Character references are decoded and white space becomes single blanks.
+    Character references are decoded and white space becomes single blanks.  The path of a
+    block whose whole text is links ends in ``a/``.
     """
     blocks: list[Block] = []
     open_elements: list[tuple[str, str]] = [("", "/")]
     text: list[str] = []
+    in_link, plain = False, False  # whether a link is open, and whether the block has text outside links
 
     def flush() -> None:
+        nonlocal plain
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            blocks.append((open_elements[-1][1], words))
+            blocks.append((open_elements[-1][1] + ("" if plain else "a/"), words))
         text.clear()
+        plain = False
 
     def close(names: tuple[str, ...], barrier: tuple[str, ...] = ()) -> None:
+        """End the innermost open element of ``names``; with a barrier, all of them within it."""
+        ended = len(open_elements)
         for i in range(len(open_elements) - 1, 0, -1):
-            if open_elements[i][0] in names:
-                del open_elements[i:]
-                return
             if open_elements[i][0] in barrier:
-                return
+                break
+            if open_elements[i][0] in names:
+                ended = i
+                if not barrier:
+                    break
+        del open_elements[ended:]
 
     at = 0
     for found in MARKUP.finditer(page):
         if found.start() > at:
             text.append(page[at : found.start()])
+            plain |= not in_link and not text[-1].isspace()
         at = found.end()
         if not found[3]:
             continue
         name = found[3].lower()
         if name in INLINE:
+            in_link = not found[2] if name == "a" else in_link
             continue
         if name == "br":
             text.append(" ")
@@ -123,13 +140,22 @@ def page_blocks(page: str) -> list[Block]:
             marks = " ".join(re.sub(r"\d+", "0", next(filter(None, m), "")) for m in NAMES.findall(found[4])) if found[4] and name not in ("html", "body") else ""
             open_elements.append((name, f"{open_elements[-1][1]}{name} {marks} /" if marks else f"{open_elements[-1][1]}{name}/"))
     text.append(page[at:])
+    plain |= not in_link and bool(text[-1].strip())
     flush()
     return blocks
 
 
 def page_wrapper(blocks: list[Block]) -> list[Group]:
-    """The wrapper of a single page: runs that follow each other several times are folded."""
-    paths, texts = [b[0] for b in blocks], [zlib.crc32(b[1].encode("utf-8", "replace")) for b in blocks]
+    """The wrapper of a single page: runs that follow each other several times are folded.
+
+    A repeated group keeps one checksum of all its texts, so that a menu that never
+    changes is known as template text.
+    """
+    paths = [b[0] for b in blocks]
+
+    def checksum(start: int, end: int) -> int:
+        return zlib.crc32("\n".join(b[1] for b in blocks[start:end]).encode("utf-8", "replace"))
+
     groups: list[Group] = []
     i = 0
     while i < len(paths):
@@ -138,11 +164,11 @@ def page_wrapper(blocks: list[Block]) -> list[Group]:
             while len(run) == size and paths[end : end + size] == run:
                 end += size
             if end > i + size:
-                groups.append((tuple(run), False, True, (None,) * size))
+                groups.append((tuple(run), False, True, (checksum(i, end),) * size))
                 i = end
                 break
         else:
-            groups.append(((paths[i],), False, False, (texts[i],)))
+            groups.append(((paths[i],), False, False, (checksum(i, i + 1),)))
             i += 1
     return groups
 
@@ -182,9 +208,19 @@ def article_paths(wrapper: list[Group], compared: bool = False) -> set[str]:
     article element or name marks its bounds if it holds at least half of that;
     then its template text belongs to it as well.  A wrapper that was not
     ``compared`` with a different page tells no template text and is judged by all
-    its texts, as is one without text slots.
+    its texts, as is one without text slots.  Repeated links outside a named article are
+    a menu or a list of other pages.
     """
-    slots = [(path, constant is None, 1 + repeated) for paths, _, repeated, texts in wrapper for path, constant in zip(paths, texts, strict=True) if not is_aside(path)]
+
+    def is_link_list(path: str, repeated: bool) -> bool:
+        return repeated and path.endswith("/a/") and not ARTICLE.search(path)
+
+    slots = [
+        (path, constant is None, 1 + repeated)
+        for paths, _, repeated, texts in wrapper
+        for path, constant in zip(paths, texts, strict=True)
+        if not is_aside(path) and not is_link_list(path, repeated)
+    ]
     varying = [(path, weight) for path, varies, weight in slots if varies or not compared] or [(path, weight) for path, _, weight in slots]
     named = sum(weight for path, weight in varying if ARTICLE.search(path))
     if named and 2 * named >= sum(weight for _, weight in varying):

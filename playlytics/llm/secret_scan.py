@@ -7,8 +7,8 @@ judges each by its length, how its characters alternate, how much of it common
 words cover, the path it was found under and the words around it.
 
 The forest learns from labelled findings.  Where none are given, findings that
-leave no doubt label themselves (``evident_label``) and keep that label; the forest
-learns from at most ``max_findings`` of them and judges the others.
+leave no doubt label themselves (``evident_label``), and the forest learns from at most
+``max_findings`` of them.  The verdict on every finding is the forest's.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlytics.llm.storage import stored
@@ -77,7 +77,7 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     marked = documents.where(F.col("text").rlike(CANDIDATE)).select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.col("source").alias("path"), pieces.alias("pieces")
     )
-    sized = marked.withColumn("sizes", F.transform("pieces", F.length))
+    rows = marked.withColumn("row", F.monotonically_increasing_id())
 
     def finding(i: Column) -> Column:
         before = F.get("pieces", i - 1)
@@ -85,11 +85,15 @@ def find_candidates(documents: DataFrame) -> DataFrame:
             F.get("pieces", i).alias("candidate"),
             F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
             F.left(F.get("pieces", i + 1), F.lit(CONTEXT_CHARS)).alias("after"),
-            F.aggregate(F.slice("sizes", 1, i), F.lit(0), lambda a, b: a + b).alias("start"),
+            i.alias("place"),
+            F.length(before).alias("gap"),
         )
 
     places = F.sequence(F.lit(1), F.size("pieces") - 2, F.lit(2))
-    return sized.select("doc_id", "text_hash", "path", F.explode(F.transform(places, finding)).alias("f")).select("doc_id", "text_hash", "path", "f.*")
+    found = rows.select("row", "doc_id", "text_hash", "path", F.explode(F.transform(places, finding)).alias("f")).select("*", "f.*")
+    passed = F.sum(F.col("gap") + F.length("candidate")).over(Window.partitionBy("row").orderBy("place"))
+    start = (passed - F.length("candidate")).cast("int").alias("start")
+    return found.select("doc_id", "text_hash", "path", "candidate", "before", "after", start)
 
 
 def evident_label(candidate: Column, before: Column) -> Column:
@@ -117,6 +121,8 @@ def with_features(findings: DataFrame) -> DataFrame:
         "quoted": (before.rlike("[\"']$") & after.rlike("^[\"']")).cast("double"),
         "word_before": F.pmod(F.xxhash64(F.lower(F.regexp_extract(before, r"([\p{L}]+)[^\p{L}]*$", 1))), F.lit(64)),
         "word_after": F.pmod(F.xxhash64(F.lower(F.regexp_extract(after, r"^[^\p{L}]*([\p{L}]+)", 1))), F.lit(64)),
+        "known_format": candidate.rlike(KEY_FORMAT).cast("double"),
+        "digest_name": before.rlike(DIGEST_NAME).cast("double"),
         "trial_path": path.rlike("(?i)test|example|sample|doc").cast("double"),
         "code_path": path.rlike(r"(?i)\.(env|ini|cfg|conf|ya?ml|json|py|js|java|go|sh|tf)$").cast("double"),
     }
@@ -159,9 +165,9 @@ def scan_secrets(documents: DataFrame, findings: DataFrame | None = None, max_fi
     kinds = [r["label"] for r in labelled.select("label").distinct().collect()]
     if len(kinds) > 1:
         forest = RandomForestClassifier(numTrees=24, maxDepth=6, seed=7, minInstancesPerNode=1).fit(labelled)
-        judged = forest.transform(found).withColumn("chance", F.coalesce("label", vector_to_array("probability")[1]))
+        judged = forest.transform(found).withColumn("chance", vector_to_array("probability")[1])
     else:
-        judged = found.withColumn("chance", F.coalesce("label", F.lit(kinds[0] if kinds else 1.0)))
+        judged = found.withColumn("chance", F.lit(kinds[0] if kinds else 1.0))
     return judged.where(F.col("chance") >= least_chance).select("doc_id", "text_hash", F.col("candidate").alias("secret"), "start", "chance")
 
 

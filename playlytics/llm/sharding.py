@@ -1,6 +1,6 @@
 """Sharding along a Hilbert curve over document metadata.
 
-Source, language and size are each cut into sixteen steps at their quantiles.
+Source, language and size are each cut into up to sixteen steps at their quantiles.
 The three steps are the coordinates of a cell, and cells are visited in the order
 of a Hilbert curve, so neighbours on the curve are close in every dimension.
 Runs of that order, equal in rows, become the shards: each covers a compact
@@ -9,7 +9,7 @@ region, and a reader that filters on any of the columns can skip most shards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlytics.llm.storage import stored
@@ -59,15 +59,30 @@ def hilbert_index(coordinates: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(F.array(*map(F.lit, range(bits - 1, -1, -1))), start, descend)["index"]
 
 
-def _order_number(value: Column) -> Column:
-    """A number that orders texts by their first seven UTF-8 bytes."""
-    head = F.rpad(F.hex(F.substring(F.encode(F.coalesce(value, F.lit("")), "UTF-8"), 1, 7)), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
+def text_cuts(rows: DataFrame, column: str, steps: int = 1 << BITS) -> list[str]:
+    """Values that cut the rows, in order of their whole text, into ``steps`` even steps; fewer if values are few.
+
+    Values are sorted over all tasks; only the first value of every step is collected.
+    """
+    values = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    in_order = stored(
+        values.repartitionByRange("value").sortWithinPartitions("value").withColumn("part", F.spark_partition_id()), "ordered-values"
+    )
+    before, sizes = 0, []
+    for part, n in sorted(map(tuple, in_order.groupBy("part").agg(F.sum("n").alias("n")).collect())):
+        sizes.append((part, before))
+        before += n
+    starts = rows.sparkSession.createDataFrame(sizes, "part int, before bigint")
+    earlier = Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.col("before") + F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    ranked = in_order.join(F.broadcast(starts), "part").select("value", F.floor(rank * steps / F.lit(max(before, 1))).alias("step"))
+    firsts = ranked.groupBy("step").agg(F.min("value").alias("value")).collect()
+    return sorted(r["value"] for r in firsts)[1:]
 
 
-def _step(value: Column, cuts: list[float]) -> Column:
-    """How many of the cut points lie below the value."""
-    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < value)) if cuts else F.lit(0)
+def _step(value: Column, cuts: list) -> Column:
+    """How many of the cut points the value reaches."""
+    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c <= value)) if cuts else F.lit(0)
 
 
 def hilbert_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
@@ -85,15 +100,14 @@ def hilbert_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
             "doc_id",
             (F.octet_length(content).cast("bigint") + 1).alias("size"),
             F.crc32(content).alias("text_crc32"),
-            _order_number(F.col("source")).alias("by_source"),
-            _order_number(F.col("lang")).alias("by_lang"),
+            F.coalesce("source", F.lit("")).alias("by_source"),
+            F.coalesce("lang", F.lit("")).alias("by_lang"),
         ),
         "shard-rows",
     )
-    dimensions = ("by_source", "by_lang", "size")
     parts = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    cuts = rows.agg(*[F.percentile_approx(F.col(d).cast("double"), parts, 10_000).alias(d) for d in dimensions]).first()
-    steps = [_step(F.col(d).cast("double"), sorted(set(cuts[d] or []))) for d in dimensions]
+    sizes = rows.agg(F.percentile_approx("size", parts, 10_000)).first()[0] or []
+    steps = [_step(F.col(c), text_cuts(rows, c)) for c in ("by_source", "by_lang")] + [_step(F.col("size"), sorted({n + 1 for n in sizes}))]
     placed = stored(
         rows.select("doc_id", "size", "text_crc32", hilbert_index(steps).alias("curve"))
         .repartitionByRange("curve", "text_crc32", "doc_id")

@@ -32,6 +32,7 @@ BLOCK = T.StructType(
     ]
 )
 HIT = T.StructType([T.StructField(n, T.LongType()) for n in ("query_id", "vec_id", "score")])
+BUCKETS_PER_TASK = 4
 SLACK = 1e-9  # rounding of the bounds; never decides a score
 
 
@@ -123,11 +124,17 @@ def top_products(embeddings: DataFrame, is_query: Column, k: int = 5, bucket_row
     """
     vectors = stored(whole_vectors(embeddings), "whole-vectors")
     buckets = stored(_blocks(vectors, bucket_rows), "vector-buckets")
+    # Buckets are dealt to parts, and every query block visits each part: no task holds all rows of a dimension.
+    parts = buckets.count() // BUCKETS_PER_TASK + 1
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
+    one_part = F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int").alias("part")
     queries = stored(_blocks(vectors.where(is_query), query_rows), "query-blocks").select(
+        one_part,
         F.col("dimension").alias("of_dimension"), F.col("longest").alias("query_longest"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
     )
     # One bucket per dimension: the longest vectors, which give the first thresholds.
     first = buckets.groupBy("dimension").agg(F.max_by(F.struct("ids", "vectors"), "longest").alias("first"))
+    first = stored(first, "first-buckets").select("*", every_part)
 
     def thresholds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,8 +149,9 @@ def top_products(embeddings: DataFrame, is_query: Column, k: int = 5, bucket_row
                 columns = [[row["of_dimension"]], [row["query_longest"]], [row["query_ids"]], [row["queries"]], [least.tobytes()], [int(least.min())]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.float64(), pa.binary(), pa.binary(), pa.binary(), pa.int64()), strict=True)], names=begun.names)
 
-    begun = T.StructType([*queries.schema, T.StructField("thresholds", T.BinaryType()), T.StructField("least", T.LongType())])
-    started = stored(queries.join(first, queries["of_dimension"] == first["dimension"]).drop("dimension").mapInArrow(thresholds, begun), "query-thresholds")
+    begun = T.StructType([*queries.drop("part").schema, T.StructField("thresholds", T.BinaryType()), T.StructField("least", T.LongType())])
+    met_first = queries.join(first, (F.col("of_dimension") == F.col("dimension")) & (queries["part"] == first["part"])).drop("dimension", "part")
+    started = stored(met_first.mapInArrow(thresholds, begun), "query-thresholds")
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +162,8 @@ def top_products(embeddings: DataFrame, is_query: Column, k: int = 5, bucket_row
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*hits, strict=True)] if hits else [pa.array([], pa.int64())] * 3, names=HIT.names)
 
     may_reach = F.col("query_longest") * F.col("longest") * (1 + SLACK) >= F.col("least")
-    met = started.join(buckets, (F.col("of_dimension") == F.col("dimension")) & may_reach)
+    dealt, asked = buckets.select("*", one_part), started.select("*", every_part)
+    met = asked.join(dealt, (F.col("of_dimension") == F.col("dimension")) & (asked["part"] == dealt["part"]) & may_reach).drop("part")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = met.mapInArrow(searched, HIT).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

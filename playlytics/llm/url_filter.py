@@ -7,14 +7,15 @@ keys that the second wrongly accepts; and so on until a level has no false
 positive left.  A key is then decided by the first level that rejects it.
 
 Every level is one array of 64-bit words whose size follows from the number of
-keys it encodes.  ``max_filter_bits`` bounds it, because each executor holds the
-words while it tests keys; a longer list is refused with an error, never cut.
+keys it encodes.  Each executor holds the words while it tests keys, so a list that
+needs more than ``max_filter_bits`` is split by key, and the parts are tested in turn.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,10 +110,18 @@ class BloomCascade:
         return decided
 
 
-def _filter_of(keys: DataFrame, count: int, rate: float, level: int, max_bits: int) -> BloomLevel:
-    bits = max(64, math.ceil(-count * math.log(rate) / math.log(2) ** 2 / 64) * 64)
-    if bits > max_bits:
-        raise ValueError(f"{count} keys need {bits} filter bits, over max_filter_bits={max_bits}")
+def filter_bits(count: int, rate: float) -> int:
+    """Bits of a filter that wrongly accepts a share ``rate`` of other keys."""
+    return max(64, math.ceil(-count * math.log(rate) / math.log(2) ** 2 / 64) * 64)
+
+
+def first_rate(listed: int, others: int) -> float:
+    """The first filter's share of false positives, so that all levels together are small."""
+    return min(0.5, max(1e-6, listed / max(1, others) / math.sqrt(2)))
+
+
+def _filter_of(keys: DataFrame, count: int, rate: float, level: int) -> BloomLevel:
+    bits = filter_bits(count, rate)
     shape = BloomLevel(keys, bits, max(1, round(bits / count * math.log(2))), level)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("position") % 64).cast("int"))
     words = (
@@ -129,7 +138,7 @@ def _filter_of(keys: DataFrame, count: int, rate: float, level: int, max_bits: i
     return BloomLevel(stored(packed, "bloom-level"), shape.bits, shape.hashes, level)
 
 
-def build_cascade(universe: DataFrame, max_filter_bits: int = 1 << 29) -> BloomCascade:
+def build_cascade(universe: DataFrame) -> BloomCascade:
     """Cascade over ``universe``: columns ``key`` and ``listed`` (boolean), one row per key.
 
     An empty list gives a cascade without levels, which contains nothing.
@@ -140,8 +149,8 @@ def build_cascade(universe: DataFrame, max_filter_bits: int = 1 << 29) -> BloomC
         sizes = universe.agg(F.count_if(encoded).alias("encoded"), F.count_if(others).alias("others")).first()
         if not sizes["encoded"]:
             return cascade
-        rate = 0.5 if level else min(0.5, max(1e-6, sizes["encoded"] / max(1, sizes["others"]) / math.sqrt(2)))
-        made = _filter_of(universe.where(encoded).select("key"), sizes["encoded"], rate, level, max_filter_bits)
+        rate = 0.5 if level else first_rate(sizes["encoded"], sizes["others"])
+        made = _filter_of(universe.where(encoded).select("key"), sizes["encoded"], rate, level)
         cascade.levels.append(made)
         encoded, others = others & made.accepts(F.col("key")), encoded
     raise RuntimeError(f"the cascade still has false positives after {MAX_LEVELS} levels")
@@ -152,6 +161,15 @@ def unwanted_host(host: Column, words: tuple[str, ...] = UNWANTED_HOST_WORDS) ->
     return F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, words)))
 
 
+def _tested(judged: DataFrame, universe: DataFrame, parts: int, part: int) -> DataFrame:
+    """The urls whose host belongs to ``part`` of ``parts``, with ``listed`` from that part's cascade."""
+
+    def own(key: str) -> Column:
+        return F.pmod(F.xxhash64(key, F.lit(-1)), F.lit(parts)) == part
+
+    return judged.where(own("host")).withColumn("listed", build_cascade(universe.where(own("key"))).contains(F.col("host")))
+
+
 def filter_urls(
     pages: DataFrame,
     rules: tuple[UrlRule, ...] = DEFAULT_RULES,
@@ -173,7 +191,11 @@ def filter_urls(
     else:
         entries = block_list.select(F.col("host").alias("key")).where("key is not null").withColumn("listed", F.lit(True))
         universe = hosts.withColumn("listed", F.lit(False)).union(entries).groupBy("key").agg(F.bool_or("listed").alias("listed"))
-    cascade = build_cascade(stored(universe, "url-hosts"), max_filter_bits)
+    universe = stored(universe, "url-hosts")
+    sizes = universe.agg(F.count_if("listed").alias("listed"), F.count_if(~F.col("listed")).alias("others")).first()
+    parts = -(-filter_bits(sizes["listed"], first_rate(sizes["listed"], sizes["others"])) // max_filter_bits) if sizes["listed"] else 1
+    tested = [_tested(judged, universe, parts, part) for part in range(parts)]
+    judged = tested[0] if parts == 1 else reduce(DataFrame.unionByName, (stored(rows, "tested-urls") for rows in tested))
     host, path = F.col("host"), F.col("path")
     return judged.select(
         "page_id",
@@ -181,7 +203,7 @@ def filter_urls(
         "path",
         rule_choice(rules, host, path, "text").alias("rule"),
         rule_choice(rules, host, path, "verdict").alias("by_rule"),
-        cascade.contains(host).alias("listed"),
+        "listed",
     ).select(
         "page_id",
         "host",

@@ -13,13 +13,14 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playlytics.llm.mixing import keep_chances, MixTargets, mix_documents, rake
+from playlytics.llm.mixing import keep_chances, MixTargets, mix_documents, rake, rake_large_table, reached_shares, word_hashes
 from playlytics.llm.packing import Pattern, best_fit, packed_documents, reduce_dominated, token_pieces, training_sequences, vocabulary_file
-from playlytics.llm.page_text import main_texts
+from playlytics.llm.page_text import article_text, main_texts, page_blocks
 from playlytics.llm.quality_lines import judge_documents, train_line_field
 from playlytics.llm.secret_scan import REDACTED, evident_label, find_candidates, redact_secrets, scan_secrets, training_sample, with_features
 from playlytics.llm.sharding import hilbert_index, hilbert_shards
 from playlytics.llm.simhash import MASKS, keep_one_per_group, near_duplicate_groups
+from playlytics.llm.text_blocks import word_starts
 from playlytics.llm.top_products import top_products
 from playlytics.llm.url_filter import filter_urls
 from tests.llm.rows import documents, odd_texts, words
@@ -151,6 +152,14 @@ def test_url_rules_and_exact_list_membership(spark):
 # Shards
 
 
+def test_a_long_block_list_is_tested_in_parts(spark):
+    pages = spark.createDataFrame([(i, f"http://h{i}.example/") for i in range(300)] + [(900, None)], "page_id long, url string")
+    listed = spark.createDataFrame([(f"h{i}.example",) for i in range(0, 300, 3)] + [("other.example",)], "host string")
+    rows = filter_urls(pages, block_list=listed, max_filter_bits=64).collect()
+    assert {r["page_id"] for r in rows if r["listed"]} == set(range(0, 300, 3)) and len(rows) == 301
+    assert filter_urls(pages.limit(0)).collect() == []
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     cells = spark.range(512).select(*[F.shiftright("id", 3 * i).bitwiseAND(7).cast("int").alias("xyz"[i]) for i in range(3)])
     path = cells.select("*", hilbert_index([F.col(c) for c in "xyz"], 3).alias("at")).orderBy("at").collect()
@@ -158,6 +167,23 @@ def test_hilbert_curve_visits_neighbours(spark):
     assert all(sum(abs(a[c] - b[c]) for c in "xyz") == 1 for a, b in itertools.pairwise(path))
 
 
+def test_sources_with_a_long_common_start_lie_in_few_shards(spark):
+    rng = random.Random(6)
+    rows = [(i, words(rng, rng.randrange(1, 60)), "en", f"https://site.example/{i % 20:02d}") for i in range(1600)]
+    placed = hilbert_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).select("doc_id", "shard")
+    shards = {}
+    for r in placed.collect():
+        shards.setdefault(r["doc_id"] % 20, set()).add(r["shard"])
+    assert sum(map(len, shards.values())) / 20 <= 4
+
+
+def test_word_hashes_depend_on_the_whole_word():
+    data = np.frombuffer("internal international a\t\ninternal b a internals é".encode(), np.uint8)
+    starts = word_starts(data, np.array([0, len(data)]))
+    found = word_hashes(data, starts).tolist()
+    assert len(found) == 8 and found[0] == found[3] and found[2] == found[5] and len(set(found)) == 6
+
+
 def test_shards_are_even_and_gapless(spark):
     texts = odd_texts()
     rows = hilbert_shards(documents(spark, texts), 8).collect()
@@ -244,6 +270,32 @@ def test_secrets_are_found_in_every_form_of_assignment(spark):
     assert all(texts[r["doc_id"]][r["start"] :].startswith(r["secret"]) for r in found)
 
 
+def test_the_forest_decides_and_generalises_to_held_out_findings(spark):
+    rng = random.Random(9)
+    # Made-up findings: keys after a credential's name, and long words after other names.
+    secret = [("".join(rng.choices("abcdefXYZ0123456789", k=24)), f'{name} = "', 1) for name in ("token", "api_key", "password") for _ in range(40)]
+    harmless = [("-".join(rng.choices(["release", "north", "garden", "table", "window"], k=4)), f"{name} ", 0) for name in ("file", "page", "about") for _ in range(40)]
+    rows = [(c, b, '"', "s", label) for c, b, label in secret + harmless]
+    rng.shuffle(rows)
+    held_out = [(i, f'{b}{c}" end', "s", label) for i, (c, b, _, _, label) in enumerate(rows[120:])]
+    table = spark.createDataFrame(held_out, "doc_id long, text string, source string, label int")
+
+    def found(findings):
+        learned = spark.createDataFrame(findings, "candidate string, before string, after string, path string, label int")
+        return {r["doc_id"] for r in scan_secrets(table, learned).collect()}
+
+    true = {r[0] for r in held_out if r[3]}
+    hits = found(rows[:120])
+    assert len(hits & true) >= 0.95 * len(true) and len(hits - true) <= 0.05 * len(held_out)
+    assert len(found([(*r[:4], 1 - r[4]) for r in rows[:120]]) & true) <= 0.05 * len(true)  # taught the opposite, it says the opposite
+
+
+def test_places_in_a_text_with_many_keys(spark):
+    text = "é ".join(f'token = "{i:06d}abcdefABCDEF{i:06d}"' for i in range(20_000))
+    rows = find_candidates(documents(spark, [text, None, "none"])).select("start", "candidate").collect()
+    assert len(rows) == 20_000 and all(text.startswith(r["candidate"], r["start"]) for r in rows)
+
+
 @pytest.mark.parametrize("copied", ['token = "{}"', "card {} paid"])
 def test_copies_of_a_passage_do_not_crowd_the_training_sample(spark, copied):
     # The keys and card numbers are made up for the test.
@@ -289,6 +341,18 @@ def test_raking_meets_all_targets():
     assert keep_chances([(None, "en", 0, 0)], MixTargets()) == [1.0]
 
 
+@pytest.mark.parametrize("explicit", [None, {"source": {"s1": 0.3, "s2": 0.3, None: 0.4}}])
+def test_many_cells_are_raked_as_few_are(spark, explicit):
+    rng = random.Random(5)
+    cells = [(s, l, t, rng.choice([0, rng.randrange(1, 900)])) for s in ("s1", "s2", None) for l in ("en", "de", None) for t in range(2)]
+    want = keep_chances(cells, MixTargets(0.5, 0.5, 0.5), explicit)
+    table = spark.createDataFrame(cells, "source string, lang string, topic int, tokens long")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in rake_large_table(table, MixTargets(0.5, 0.5, 0.5), explicit, rounds=12).collect()}
+    few = {c[:3]: (p, *shares) for c, p, shares in zip(cells, want, reached_shares(cells, want), strict=True)}
+    assert got.keys() == few.keys()
+    assert all(got[cell] == pytest.approx(few[cell], abs=0.02) for cell in few)
+
+
 def test_sample_follows_the_target_shares(spark):
     rng = random.Random(1)
     rows = [(i, words(rng, 60), "en", "big" if i % 4 else "small", 0) for i in range(2000)]
@@ -337,6 +401,25 @@ def test_every_template_of_a_host_has_its_own_article(spark):
     assert all(f"Five {i} Six {i} Seven {i} Eight {i} Nine {i}" in texts[i] for i in range(2, 15, 3))
 
 
+def test_markup_is_read_as_browsers_do():
+    # Made-up markup: elements that only begin like unread ones, closed icons, stray quotes, sections with misleading names.
+    page = (
+        "<article><svg class='i'/><p>One</p><button-group>Two</button-group><select-card>Three</select-card><svg><text>no</text></svg>"
+        "<p title=it's>Four</p><p data-x='a>b'>Five's</p><section class='related-work'><p>Six</p></section><div id=search-methods>Seven</div>"
+        "<div class='social-science'>Eight</div><div class=ad-hoc>Nine</div><div class='ad-slot'>no</div><div class='related-posts'>no</div>"
+        "<div id='site-search'>no</div><script>if (a < b) {'</p>'}</script></article>"
+    )
+    assert article_text(page_blocks(page), None) == "One Two Three Four Five's Six Seven Eight Nine"
+
+
+def test_the_wrapper_tells_menus_without_a_name(spark):
+    page = "<body><ul><li>Home<li>News</ul><div><h2>Name {0}</h2><p>First {0}</p><p>Second {0}</p></div><table><tr><td><a href=x>See {0}</a><tr><td><a href=y>Also {0}</a></table><b>Printed here</b>"
+    pages = spark.createDataFrame([(i, "http://a.example/", page.format(i)) for i in range(6)], "page_id long, url string, html string")
+    assert {r["text"] for r in main_texts(pages).collect()} == {f"Name {i} First {i} Second {i}" for i in range(6)}
+    empty = main_texts(pages.limit(0).withColumns({"text": F.lit("x"), "wrapper": F.lit("x")}))
+    assert empty.collect() == [] and empty.columns == ["page_id", "url", "text", "n_chars"]
+
+
 @pytest.mark.parametrize("made", [near_duplicate_groups, keep_one_per_group, packed_documents, hilbert_shards, scan_secrets, redact_secrets, mix_documents])
 def test_empty_tables_give_empty_results(spark, made):
     assert made(documents(spark, ["x"]).limit(0)).count() == 0
