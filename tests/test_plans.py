@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from playlytics.operators import reports
-from playlytics.plans import analytics_jobs, model_jobs, report_jobs
+from playlytics.operators.enrich import enrich_plays
+from playlytics.operators.lookups import LOOKUP_SPECS, all_lookup_rows
+from playlytics.plans import analytics_jobs, listener_jobs, model_jobs, report_jobs
 from playlytics.plans.inputs import enriched
+from playlytics.plans.stores import current_lookups_from_store, refresh_lookups
+from playlytics.sources.feeds import PLAY_FIELDS
+from playlytics.sources.tables import read_table
 from tests.oracle import DATA_SETS
 
 BASE = DATA_SETS["sf0.001"]
 JOBS = [
     getattr(module, name)
-    for module in (report_jobs, analytics_jobs, model_jobs)
+    for module in (report_jobs, analytics_jobs, listener_jobs, model_jobs)
     for name in sorted(dir(module))
     if name.endswith("_job") and name != "listener_communities_job"
 ]
@@ -51,3 +58,32 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, job):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_every_enrichment_join_splits_a_hot_key(spark, scratch_dir):
+    refresh_lookups(spark, f"{scratch_dir}/keyed", all_lookup_rows({name: read_table(spark, BASE, name) for name in LOOKUP_SPECS})).count()
+    lookups = current_lookups_from_store(spark, f"{scratch_dir}/keyed")
+    # Made-up plays: two thirds share one user, song and station.
+    number = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(0).cast("string")
+    fields = [F.lit(7).cast("bigint").alias(c) if c.endswith("_ts") else (number if c.endswith("_id") else F.lit("")).alias(c) for c in PLAY_FIELDS]
+    hot = spark.range(0, 60_000, 1, 12).select(F.lit("web").alias("source"), F.lit("f").alias("file_name"), F.col("id").cast("int").alias("row_no"), *fields)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plays = enrich_plays(hot, lookups)
+        assert len(plays.collect()) == 60_000
+        assert _plan(plays).split("== Initial Plan ==")[0].count("skew=true") == 3
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
