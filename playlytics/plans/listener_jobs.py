@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.operators import accounts, id_repair, royalties
+from playlytics.operators import accounts, co_listening, hourly, id_repair, royalties
 from playlytics.operators.reach import rolling_reach
 from playlytics.plans.inputs import current_lookups, enriched_corrected, plays
 from playlytics.plans.stores import add_to_reach, close_statements
@@ -52,3 +52,13 @@ def misspelled_id_repairs_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def rolling_station_reach_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct listeners per station in every rolling week and month, from stored day summaries."""
     return rolling_reach(add_to_reach(spark, fresh_subdir(spark, "station_reach"), enriched_corrected(spark, base_dir)), REACH_SPANS)
+
+
+def station_hourly_plays_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly plays per station, late ones included and told apart."""
+    return hourly.station_hourly_plays(enriched_corrected(spark, base_dir))
+
+
+def artist_pair_lift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artist pairs that listeners share more often than chance explains."""
+    return co_listening.artist_pair_lift(enriched_corrected(spark, base_dir))
