@@ -1,4 +1,4 @@
-"""Jobs on royalties, accounts, repaired ids and reach over a stored data set.
+"""Jobs on royalties, accounts, repaired ids and lookups, reach and demand over a stored data set.
 
 They use corrected-profile plays (all times in milliseconds) unless they say otherwise.
 """
@@ -6,14 +6,18 @@ They use corrected-profile plays (all times in milliseconds) unless they say oth
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlytics.operators import accounts, co_listening, hourly, id_repair, royalties
+from playlytics.operators import accounts, co_listening, forecast, gap_fill, hourly, id_repair, royalties
+from playlytics.operators.duplicates import dedupe_plays
+from playlytics.operators.enrich import enrich_plays
+from playlytics.operators.lookups import CurrentLookups
 from playlytics.operators.reach import rolling_reach
 from playlytics.plans.inputs import current_lookups, enriched_corrected, plays
 from playlytics.plans.stores import add_to_reach, close_statements
 from playlytics.plans.workspace import fresh_subdir, stored
 from playlytics.sources.feeds import PLAY_COLUMNS
-from playlytics.sources.tables import read_table
+from playlytics.sources.tables import LOOKUP_TABLES, read_table
 
 REACH_SPANS = (7, 28)  # days: a rolling week and month
 
@@ -62,3 +66,20 @@ def station_hourly_plays_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def artist_pair_lift_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Artist pairs that listeners share more often than chance explains."""
     return co_listening.artist_pair_lift(enriched_corrected(spark, base_dir))
+
+
+def lookup_gap_fill_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fill lookup gaps from plays as given: write the new load, store all plays enriched with it, return the fills."""
+    given, loads = plays(spark, base_dir), {name: read_table(spark, base_dir, name) for name in LOOKUP_TABLES}
+    fills = stored(gap_fill.lookup_gap_fills(dedupe_plays(given), loads["station_geo"], loads["song_artist"]), "lookup_gap_fills")
+    newest = max(rows.agg(F.max("load_id")).first()[0] or 0 for rows in loads.values())
+    for kind, (_, _, lookup) in gap_fill.GAP_KINDS.items():
+        loads[lookup] = loads[lookup].unionByName(stored(gap_fill.fills_as_load(fills, kind, newest + 1), f"{lookup}_load"))
+    lookups = CurrentLookups.from_loads(**loads).stored(fresh_subdir(spark, "filled_lookups"))
+    enrich_plays(given, lookups).write.parquet(fresh_subdir(spark, "filled_plays"))
+    return fills.drop("stored_key")
+
+
+def station_demand_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plays per station and day for the coming two weeks, and the same forecast for the last two."""
+    return forecast.station_demand_forecast(stored(forecast.station_days(enriched_corrected(spark, base_dir)), "station_days"))

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from playlytics.operators import accounts_sql, hourly_sql, id_repair_sql, royalties_sql
+from playlytics.operators import accounts_sql, gap_fill_sql, hourly_sql, id_repair_sql, royalties_sql
 from playlytics.operators.accounts import RANGE_MS, shared_account_signals
 from playlytics.operators.enrich import ENRICHED_COLUMNS, enrich_plays
 from playlytics.operators.id_repair import misspelled_id_repairs, repair_ids
@@ -32,6 +32,7 @@ CASES = [
     (J.misspelled_id_repairs_job, id_repair_sql.MISSPELLED_ID_REPAIRS_SQL),
     (J.station_hourly_plays_job, hourly_sql.STATION_HOURLY_PLAYS_SQL),
     (J.artist_pair_lift_job, hourly_sql.ARTIST_PAIR_LIFT_SQL),
+    (J.lookup_gap_fill_job, gap_fill_sql.LOOKUP_GAP_FILL_SQL),
 ]
 
 
