@@ -7,8 +7,10 @@ one of its documents is kept; it cannot exceed one, so a source too small for it
 target is kept whole.  By default the targets are shares of all tokens, so only
 values over their share lose documents; every row tells the shares reached.
 
-Topics come from clusters of hashed word counts.  Only the centres are fitted on
-a bounded sample of documents (``TopicSample``); every document is assigned.
+Topics come from clusters of hashed word counts.  Their centres are fitted over all
+documents: one reading of the texts leaves a short vector of whole numbers for each,
+and every further pass reads only these.  All sums are exact, so a document has the
+same topic however the work is cut.
 """
 
 from __future__ import annotations
@@ -29,15 +31,15 @@ from playlytics.llm.text_blocks import IS_SPACE, counts_between, text_blocks, wo
 DIMENSIONS = ("source", "lang", "topic")
 SHARES = tuple(f"{name}_share" for name in DIMENSIONS)
 BUCKETS = 128
+CENTRE_LENGTH = 4096  # centres are whole numbers too, so that products with them are exact
 
 
 @dataclass(frozen=True)
-class TopicSample:
-    """Number of topics, and of documents and rounds to fit their centres with."""
+class TopicFit:
+    """Number of topics, and the most passes over all documents to fit their centres with."""
 
     topics: int = 8
-    documents: int = 2000
-    rounds: int = 15
+    passes: int = 10
 
 
 @dataclass(frozen=True)
@@ -77,12 +79,22 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def word_vectors(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A unit vector of hashed word counts per text."""
+    """Hashed word counts per text, as a vector of length 255 rounded to whole numbers."""
     starts = word_starts(data, bounds)
     bucket = (word_hashes(data, starts) % np.uint64(BUCKETS)).astype(np.int64)
     owner = np.repeat(np.arange(len(bounds) - 1), counts_between(starts, bounds))
     counts = np.sqrt(np.bincount(owner * BUCKETS + bucket, minlength=(len(bounds) - 1) * BUCKETS).reshape(-1, BUCKETS))
-    return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
+    return scaled(counts, 255).astype(np.uint8)
+
+
+def scaled(vectors: np.ndarray, length: int) -> np.ndarray:
+    """The vectors brought to one length and rounded; zeros stay."""
+    return np.rint(length * vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
+
+
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Number of the centre with the smallest angle to each vector; the first of equals."""
+    return np.argmax(vectors.astype(float) @ centres.T, 1)
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -90,35 +102,77 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(row, F.encode("text", "UTF-8").alias("text"))
 
 
-def fit_topics(documents: DataFrame, sample: TopicSample = TopicSample()) -> np.ndarray:
-    """Topic centres from the sample of documents whose ids hash lowest."""
+def word_profiles(documents: DataFrame) -> DataFrame:
+    """Source, lang, ``tokens`` (words parted by white space) and word ``vector`` of every document."""
 
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, bounds in text_blocks(batch):
-                yield pa.RecordBatch.from_arrays([pa.array(word_vectors(data, bounds).tolist(), pa.list_(pa.float64()))], names=["vector"])
-
-    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample.documents).distinct()
-    texts = documents.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.encode("text", "UTF-8").alias("text"))
-    points = np.array([r["vector"] for r in texts.mapInArrow(vectors, "vector array<double>").collect()]).reshape(-1, BUCKETS)
-    points = np.unique(points, axis=0)
-    if not len(points):
+            for part, data, bounds in text_blocks(batch):
+                vectors = pa.array([v.tobytes() for v in word_vectors(data, bounds)], pa.binary())
+                tokens = pa.array(counts_between(word_starts(data, bounds), bounds), pa.int64())
+                yield pa.RecordBatch.from_arrays([part["source"], part["lang"], tokens, vectors], names=["source", "lang", "tokens", "vector"])
+
+    texts = documents.select("source", "lang", F.encode("text", "UTF-8").alias("text"))
+    made = [T.StructField("tokens", T.LongType()), T.StructField("vector", T.BinaryType())]
+    return texts.mapInArrow(profiled, T.StructType([texts.schema["source"], texts.schema["lang"], *made]))
+
+
+def _vectors(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BUCKETS)
+
+
+def fit_topics(profiles: DataFrame, fit: TopicFit = TopicFit()) -> np.ndarray:
+    """Topic centres of all ``profiles`` with words, by spherical k-means.
+
+    The vectors fall into as many classes by their hash as there are topics, and the
+    first of each class is a centre to begin with, so no two begin alike.
+    """
+    worded, code = profiles.where("tokens > 0").select("vector"), F.xxhash64("vector")
+    first = worded.groupBy(F.pmod(code, F.lit(fit.topics)).alias("class")).agg(F.min_by("vector", F.struct(code, "vector")).alias("vector"))
+    found = [r["vector"] for r in first.orderBy("class").collect()]
+    if not found:
         return np.zeros((1, BUCKETS))
-    centres = points[np.linspace(0, len(points) - 1, min(sample.topics, len(points))).astype(int)]
-    for _ in range(sample.rounds):
-        nearest = np.argmax(points @ centres.T, 1)
-        sums = np.stack([points[nearest == k].sum(0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    centres = scaled(_vectors(pa.array(found, pa.binary())).astype(float), CENTRE_LENGTH)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sum of the task's vectors at each centre, one row per number in it."""
+        sums = np.zeros(centres.shape, np.int64)
+        for batch in batches:
+            vectors = _vectors(batch["vector"])
+            sums += (np.arange(len(centres))[:, None] == nearest_centres(vectors, centres)).astype(float).dot(vectors).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size), pa.int32()), pa.array(sums.ravel(), pa.int64())], names=["place", "total"])
+
+    for _ in range(fit.passes):
+        totals = worded.mapInArrow(summed, "place int, total long").groupBy("place").agg(F.sum("total").alias("total")).collect()
+        sums = np.zeros(centres.size)
+        sums[[r["place"] for r in totals]] = [r["total"] for r in totals]
+        sums = sums.reshape(centres.shape)
+        moved = np.where(sums.any(1, keepdims=True), scaled(sums, CENTRE_LENGTH), centres)
+        if (moved == centres).all():
+            break
+        centres = moved
     return centres
 
 
+def topic_tokens(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Tokens per cell: source, lang, topic, tokens."""
+
+    def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            topic = pa.array(nearest_centres(_vectors(batch["vector"]), centres), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch["source"], batch["lang"], topic, batch["tokens"]], names=["source", "lang", "topic", "tokens"])
+
+    schema = T.StructType([profiles.schema["source"], profiles.schema["lang"], T.StructField("topic", T.IntegerType()), T.StructField("tokens", T.LongType())])
+    return profiles.mapInArrow(assigned, schema).groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens"))
+
+
 def with_topics(documents: DataFrame, centres: np.ndarray) -> DataFrame:
     """Every row as a struct ``document``, its ``topic`` number and its ``tokens`` (words parted by white space)."""
 
     def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, bounds in text_blocks(batch):
-                topic = np.argmax(word_vectors(data, bounds) @ centres.T, 1)
+                topic = nearest_centres(word_vectors(data, bounds), centres)
                 tokens = counts_between(word_starts(data, bounds), bounds)
                 yield pa.RecordBatch.from_arrays([part["document"], pa.array(topic, pa.int32()), pa.array(tokens, pa.int64())], names=["document", "topic", "tokens"])
 
@@ -250,7 +304,7 @@ def mix_documents(
     documents: DataFrame,
     targets: MixTargets = MixTargets(),
     explicit: dict[str, dict] | None = None,
-    sample: TopicSample = TopicSample(),
+    topics: TopicFit = TopicFit(),
     keep: float | None = None,
     seed: int = 0,
     driver_cells: int = 1_000_000,
@@ -265,9 +319,10 @@ def mix_documents(
     ``driver_cells`` cells are raked on the driver, more of them in Spark, with the
     same result.
     """
-    placed = with_topics(documents, fit_topics(documents, sample))
-    keys = [F.col("document.source").alias("source"), F.col("document.lang").alias("lang"), "topic"]
-    sums = stored(placed.groupBy(*keys).agg(F.sum("tokens").alias("tokens")), "mix-sums")
+    profiles = stored(word_profiles(documents), "word-profiles")
+    centres = fit_topics(profiles, topics)
+    placed = with_topics(documents, centres)
+    sums = stored(topic_tokens(profiles, centres), "mix-sums")
     if sums.count() > driver_cells:
         table = rake_large_table(sums, targets, explicit, keep)
     else:

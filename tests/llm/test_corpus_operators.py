@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playlytics.llm.mixing import keep_chances, MixTargets, mix_documents, rake, rake_large_table, reached_shares, word_hashes
+from playlytics.llm.mixing import fit_topics, keep_chances, MixTargets, mix_documents, rake, rake_large_table, reached_shares, TopicFit, topic_tokens, word_hashes, word_profiles
 from playlytics.llm.packing import Pattern, best_fit, packed_documents, reduce_dominated, token_pieces, training_sequences, vocabulary_file
 from playlytics.llm.page_text import article_text, main_texts, page_blocks
 from playlytics.llm.quality_lines import judge_documents, train_line_field
@@ -374,6 +374,19 @@ def test_only_values_over_their_share_are_thinned(spark):
     assert all(abs(r["source_share"] - 0.25) < 0.01 for r in kept)
 
 
+def test_topics_are_fitted_over_all_documents_however_they_are_cut(spark):
+    # Made-up themes, each with words of its own; the rarest has 1 text in 40.
+    rng = random.Random(4)
+    themes = [f"theme{k}" for k in range(3)]
+    rows = [(theme, None, " ".join(f"{theme}{rng.randrange(12)}" for _ in range(60))) for theme, count in zip(themes, (300, 85, 10), strict=True) for _ in range(count)]
+    table = spark.createDataFrame([*rows, ("none", None, None), ("none", None, " ")], "source string, lang string, text string")
+    centres = [fit_topics(word_profiles(table.repartition(parts)), TopicFit(topics=12)) for parts in (1, 7)]
+    assert np.array_equal(*centres)
+    cells = topic_tokens(word_profiles(table), centres[0]).where("tokens > 0").collect()
+    assert sum(r["tokens"] for r in cells) == 60 * len(rows)
+    assert len({r["topic"] for r in cells}) == len(cells)  # no topic mixes two themes
+
+
 # Pages
 
 
