@@ -54,11 +54,11 @@ class LineField:
     transitions: np.ndarray
 
     def content_lines(self, scores: np.ndarray) -> np.ndarray:
-        """Viterbi decoding: whether each line is content, given the lines' content scores."""
+        """Viterbi decoding: whether each line is content, given the content scores of one or more lines."""
         (stay_out, enter), (leave, stay_in) = self.transitions.tolist()
-        out, inside = 0.0, 0.0
-        came = []
-        for score in scores.tolist():
+        out, inside = 0.0, float(scores[0])
+        came = [(False, False)]  # nothing comes before the first line
+        for score in scores[1:].tolist():
             to_out, to_in = leave + inside > stay_out + out, stay_in + inside >= enter + out
             came.append((to_out, to_in))
             out, inside = (leave + inside if to_out else stay_out + out), (stay_in + inside if to_in else enter + out) + score

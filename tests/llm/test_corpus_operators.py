@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from playlytics.llm.mixing import fit_topics, keep_chances, MixTargets, mix_documents, rake, rake_large_table, reached_shares, TopicFit, topic_tokens, word_hashes, word_profiles
 from playlytics.llm.packing import Pattern, best_fit, packed_documents, reduce_dominated, token_pieces, training_sequences, vocabulary_file
 from playlytics.llm.page_text import article_text, main_texts, page_blocks
-from playlytics.llm.quality_lines import judge_documents, train_line_field
+from playlytics.llm.quality_lines import judge_documents, LineField, train_line_field
 from playlytics.llm.secret_scan import REDACTED, evident_label, find_candidates, redact_secrets, scan_secrets, training_sample, with_features
 from playlytics.llm.sharding import hilbert_index, hilbert_shards
 from playlytics.llm.simhash import MASKS, keep_one_per_group, near_duplicate_groups
@@ -195,6 +195,18 @@ def test_shards_are_even_and_gapless(spark):
 # Quality
 
 
+def test_decoded_lines_have_the_best_score_of_all_labellings():
+    rng = np.random.default_rng(2)
+    for size in [1, 2, 3, 7] * 25:
+        field, scores = LineField(np.zeros(8), rng.normal(size=(2, 2))), rng.normal(size=size)
+
+        def total(labels, moves=field.transitions, scores=scores):
+            return sum(s for s, label in zip(scores, labels, strict=True) if label) + sum(moves[a, b] for a, b in itertools.pairwise(labels))
+
+        best = max(itertools.product([0, 1], repeat=size), key=total)
+        assert field.content_lines(scores).astype(int).tolist() == list(best)
+
+
 def test_line_labels_generalise_to_held_out_documents(spark):
     rng = random.Random(8)
     clean = lambda: "\n".join(words(rng, 30).capitalize() + "." for _ in range(4))
