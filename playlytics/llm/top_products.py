@@ -125,16 +125,18 @@ def top_products(embeddings: DataFrame, is_query: Column, k: int = 5, bucket_row
     vectors = stored(whole_vectors(embeddings), "whole-vectors")
     buckets = stored(_blocks(vectors, bucket_rows), "vector-buckets")
     # Buckets are dealt to parts, and every query block visits each part: no task holds all rows of a dimension.
-    parts = buckets.count() // BUCKETS_PER_TASK + 1
+    # Each part takes a copy of all queries, so there are no more parts than tasks of a shuffle.
+    parts = min(buckets.count() // BUCKETS_PER_TASK + 1, int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
     one_part = F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int").alias("part")
     queries = stored(_blocks(vectors.where(is_query), query_rows), "query-blocks").select(
         one_part,
         F.col("dimension").alias("of_dimension"), F.col("longest").alias("query_longest"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
     )
+    # What is copied to every part is many times its stored size, by which Spark would send it through the driver: hence the merge hints.
     # One bucket per dimension: the longest vectors, which give the first thresholds.
     first = buckets.groupBy("dimension").agg(F.max_by(F.struct("ids", "vectors"), "longest").alias("first"))
-    first = stored(first, "first-buckets").select("*", every_part)
+    first = stored(first, "first-buckets").select("*", every_part).hint("merge")
 
     def thresholds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +164,7 @@ def top_products(embeddings: DataFrame, is_query: Column, k: int = 5, bucket_row
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*hits, strict=True)] if hits else [pa.array([], pa.int64())] * 3, names=HIT.names)
 
     may_reach = F.col("query_longest") * F.col("longest") * (1 + SLACK) >= F.col("least")
-    dealt, asked = buckets.select("*", one_part), started.select("*", every_part)
+    dealt, asked = buckets.select("*", one_part), started.select("*", every_part).hint("merge")
     met = asked.join(dealt, (F.col("of_dimension") == F.col("dimension")) & (asked["part"] == dealt["part"]) & may_reach).drop("part")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = met.mapInArrow(searched, HIT).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

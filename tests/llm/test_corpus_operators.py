@@ -448,3 +448,8 @@ def test_the_wrapper_tells_menus_without_a_name(spark):
 @pytest.mark.parametrize("made", [near_duplicate_groups, keep_one_per_group, packed_documents, hilbert_shards, scan_secrets, redact_secrets, mix_documents])
 def test_empty_tables_give_empty_results(spark, made):
     assert made(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_top_products_sends_no_copied_vectors_through_the_driver(spark):
+    frame = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.rand(1), F.rand(2)).alias("embedding"))
+    assert "Broadcast" not in top_products(frame, F.col("vec_id") % 50 == 0)._jdf.queryExecution().toString()
