@@ -174,3 +174,13 @@ def test_components_of_chains_and_stars(spark):
     labels = {r["node"]: r["label"] for r in component_labels(spark.createDataFrame(edges, "a long, b long")).collect()}
     groups = [{labels[n] for n in nodes} for nodes in (range(41), range(100, 130), (200, 201))]
     assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
+
+
+def test_near_artists_are_chosen_before_their_pairs_are_shuffled(spark):
+    from playlytics.operators.co_listening import nearest_artists, numbered_artists
+
+    # Made-up listeners: V plays all 300 artists, and every artist has two listeners of its own.
+    rows = [("V", f"A{a:03d}") for a in range(300)] + [(f"U{a}-{i}", f"A{a:03d}") for a in range(300) for i in range(2)]
+    pairs = spark.createDataFrame(rows, "user_id string, artist_id string")
+    near = nearest_artists(pairs, numbered_artists(pairs), 5, lambda n, a, b: n / (a + b - n))
+    assert near.count() == 300 * 5
