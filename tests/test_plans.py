@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from pyspark.sql import functions as F
@@ -63,9 +65,9 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, job):
 def test_every_enrichment_join_splits_a_hot_key(spark, scratch_dir):
     refresh_lookups(spark, f"{scratch_dir}/keyed", all_lookup_rows({name: read_table(spark, BASE, name) for name in LOOKUP_SPECS})).count()
     lookups = current_lookups_from_store(spark, f"{scratch_dir}/keyed")
-    # Made-up plays: two thirds share one user, song and station.
+    # Made-up plays without an artist: two thirds share one user, song and station.
     number = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(0).cast("string")
-    fields = [F.lit(7).cast("bigint").alias(c) if c.endswith("_ts") else (number if c.endswith("_id") else F.lit("")).alias(c) for c in PLAY_FIELDS]
+    fields = [F.lit(7).cast("bigint").alias(c) if c.endswith("_ts") else (number if c.endswith("_id") and c != "artist_id" else F.lit("")).alias(c) for c in PLAY_FIELDS]
     hot = spark.range(0, 60_000, 1, 12).select(F.lit("web").alias("source"), F.lit("f").alias("file_name"), F.col("id").cast("int").alias("row_no"), *fields)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -87,3 +89,17 @@ def test_every_enrichment_join_splits_a_hot_key(spark, scratch_dir):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@pytest.fixture()
+def shuffled_joins(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_only_plays_without_an_artist_are_shuffled_by_song(spark, shuffled_joins):
+    plan = enriched(spark, BASE)._jdf.queryExecution().optimizedPlan().toString()
+    song_join = plan[plan.index("Join LeftOuter, (song_id"):]
+    assert "Union" in plan[: plan.index(song_join)]
