@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playlytics.operators import reports
 from playlytics.operators.enrich import enrich_plays
 from playlytics.operators.lookups import LOOKUP_SPECS, all_lookup_rows
+from playlytics.operators.rankings import play_runs
 from playlytics.plans import analytics_jobs, listener_jobs, model_jobs, report_jobs
 from playlytics.plans.inputs import enriched
 from playlytics.plans.stores import current_lookups_from_store, refresh_lookups
@@ -103,3 +104,8 @@ def test_only_plays_without_an_artist_are_shuffled_by_song(spark, shuffled_joins
     plan = enriched(spark, BASE)._jdf.queryExecution().optimizedPlan().toString()
     song_join = plan[plan.index("Join LeftOuter, (song_id"):]
     assert "Union" in plan[: plan.index(song_join)]
+
+
+def test_runs_of_plays_are_dealt_by_user_and_hour(spark, shuffled_joins):
+    plan = _plan(play_runs(enriched(spark, BASE).select("user_id", "start_ts")))
+    assert re.search(r"hashpartitioning\(user_id#\d+, bucket#", plan)
