@@ -129,17 +129,22 @@ def top_unsubscribed_users(enriched: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def pair_play_counts(enriched: DataFrame) -> DataFrame:
-    """Plays per (station, user) among valid liked plays and per (artist, user) among valid follower plays."""
+    """Plays per (station, user) among valid liked plays and per (artist, user) among valid follower plays.
 
-    def pairs(kind: str, condition, key: str) -> DataFrame:
-        return (
-            enriched.filter(valid() & condition)
-            .groupBy(F.lit(kind).alias("kind"), F.col(key).alias("group_key"), "user_id")
-            .agg(F.count(F.lit(1)).alias("music_count"))
-            .withColumn("capped_count", F.least(F.col("music_count"), F.lit(1)).cast("bigint"))
-        )
+    Plays are read once, and those of a heavy user are counted in every task before they meet.
+    """
+
+    def pair(kind: str, condition, key: str):
+        return F.when(condition, F.struct(F.lit(kind).alias("kind"), F.col(key).alias("group_key"), F.col("user_id").alias("user_id")))
 
-    return pairs("station", liked(), "station_id").unionByName(pairs("artist", F.col("is_follower"), "artist_id"))
+    pairs = F.array_compact(F.array(pair("station", liked(), "station_id"), pair("artist", F.col("is_follower"), "artist_id")))
+    return (
+        enriched.filter(valid())
+        .select(F.inline(pairs))
+        .groupBy("kind", "group_key", "user_id")
+        .agg(F.count(F.lit(1)).alias("music_count"))
+        .withColumn("capped_count", F.least(F.col("music_count"), F.lit(1)).cast("bigint"))
+    )
 
 
 def invalid_reason_counts(enriched: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from playlytics.operators import reports
 from playlytics.operators.enrich import enrich_plays
 from playlytics.operators.lookups import LOOKUP_SPECS, all_lookup_rows
 from playlytics.operators.rankings import play_runs
+from playlytics.operators.reports import pair_play_counts
 from playlytics.plans import analytics_jobs, listener_jobs, model_jobs, report_jobs
 from playlytics.plans.inputs import enriched
 from playlytics.plans.stores import current_lookups_from_store, refresh_lookups
@@ -106,6 +107,10 @@ def test_only_plays_without_an_artist_are_shuffled_by_song(spark, shuffled_joins
     assert "Union" in plan[: plan.index(song_join)]
 
 
+def test_plays_of_a_heavy_user_are_counted_before_they_meet(spark, shuffled_joins):
+    assert "hashpartitioning(kind" in _plan(pair_play_counts(enriched(spark, BASE)))
+
+
 def test_runs_of_plays_are_dealt_by_user_and_hour(spark, shuffled_joins):
     plan = _plan(play_runs(enriched(spark, BASE).select("user_id", "start_ts")))
     assert re.search(r"hashpartitioning\(user_id#\d+, bucket#", plan)
