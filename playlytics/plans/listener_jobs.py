@@ -13,9 +13,10 @@ from playlytics.operators.duplicates import dedupe_plays
 from playlytics.operators.enrich import enrich_plays
 from playlytics.operators.lookups import CurrentLookups
 from playlytics.operators.reach import rolling_reach
-from playlytics.plans.inputs import current_lookups, enriched_corrected, plays
+from playlytics.plans.inputs import current_lookups, enriched_corrected, judged, plays
 from playlytics.plans.stores import add_to_reach, close_statements
 from playlytics.plans.workspace import fresh_subdir, stored
+from playlytics.profile import CORRECTED
 from playlytics.sources.feeds import PLAY_COLUMNS
 from playlytics.sources.tables import LOOKUP_TABLES, read_table
 
@@ -60,7 +61,7 @@ def rolling_station_reach_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_hourly_plays_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly plays per station, late ones included and told apart."""
-    return hourly.station_hourly_plays(enriched_corrected(spark, base_dir))
+    return hourly.station_hourly_plays(judged(spark, base_dir, CORRECTED))
 
 
 def artist_pair_lift_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def test_plays_are_not_sorted_to_meet_songs_and_users(spark, shuffled_joins, job
     assert not re.search(r"SortMergeJoin(\(skew=true\))? \[(user|song)_id", plan)
 
 
-@pytest.mark.parametrize("job", [analytics_jobs.file_arrival_audit_job], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [analytics_jobs.file_arrival_audit_job, listener_jobs.station_hourly_plays_job], ids=lambda j: j.__name__)
 def test_plays_judged_alone_are_not_shuffled_by_user(spark, shuffled_joins, job):
     assert "hashpartitioning(user_id" not in _plan(job(spark, BASE))
 
