@@ -66,7 +66,7 @@ def station_hourly_plays_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def artist_pair_lift_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Artist pairs that listeners share more often than chance explains."""
-    return co_listening.artist_pair_lift(enriched_corrected(spark, base_dir))
+    return co_listening.artist_pair_lift(judged(spark, base_dir, CORRECTED))
 
 
 def lookup_gap_fill_job(spark: SparkSession, base_dir: str) -> DataFrame:
