@@ -76,9 +76,9 @@ def subscribed_by_history(enriched: DataFrame, history: DataFrame) -> DataFrame:
     """Every play with ``was_subscribed``: whether any interval its user ever had holds its start.
 
     ``history`` has one row per user, so no play is lost or doubled; as a stored table it
-    lets the join split a hot user.
+    lets the join split a hot user, and plays pass by it unsorted.
     """
     within = F.exists("held", lambda i: (i["first"] <= F.col("start_ts")) & (F.col("start_ts") <= i["last"]))
-    return enriched.join(history, "user_id", "left").select(
+    return enriched.join(history.hint("shuffle_hash"), "user_id", "left").select(
         "source", "file_name", "row_no", "user_id", "start_ts", "is_valid", "is_subscribed", F.coalesce(within, F.lit(False)).alias("was_subscribed")
     )

@@ -107,7 +107,7 @@ def test_only_plays_without_an_artist_are_shuffled_by_song(spark, shuffled_joins
     assert "Union" in plan[: plan.index(song_join)]
 
 
-@pytest.mark.parametrize("job", [report_jobs.enrich_plays_job], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [report_jobs.enrich_plays_job, listener_jobs.subscribed_by_history_job], ids=lambda j: j.__name__)
 def test_plays_are_not_sorted_to_meet_songs_and_users(spark, shuffled_joins, job):
     plan = _plan(job(spark, BASE))
     assert "ShuffledHashJoin [user_id" in plan and "ShuffledHashJoin [song_id" in plan
