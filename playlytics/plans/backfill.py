@@ -3,7 +3,8 @@
 The lookups before and after the load are compared key by key.  A play can change only if
 its user's entry did, or if it has no geo code or artist of its own and its station's or
 song's entry did.  Only these plays are enriched again, and only partitions that hold
-a changed play are written again.
+a changed play are written again.  Plays meet their users' changes once and are then kept
+aside, so that no later step joins or copies them a second time.
 """
 
 from __future__ import annotations
@@ -33,30 +34,31 @@ def backfill_plays(
     """Update the play store ``plays`` under ``path``, partitioned by ``partition``, to the lookups ``after``.
 
     Returns one row per play whose enrichment changed, with the five derived values before
-    (``old_``) and after (``new_``).  Running it again returns no rows.  The new partitions
-    are written aside before they replace the old ones.
+    (``old_``) and after (``new_``).  Running it again returns no rows.  All plays are
+    kept aside before partitions are replaced.
     """
-    marked = (
-        plays.join(changed_keys(before.station_geo, after.station_geo, "_geo"), "station_id", "left")
-        .join(changed_keys(before.song_artist, after.song_artist, "_artist"), "song_id", "left")
+    songs = changed_keys(before.song_artist, after.song_artist, "_artist")
+    nameless = F.coalesce(F.col("artist_id") == "", F.lit(False))
+    by_song = plays.filter(nameless).join(songs, "song_id", "left").unionByName(plays.filter(~nameless).withColumn("_artist", F.lit(None).cast("boolean")))
+    touched = F.coalesce(F.col("_user") | F.col("_artist") | (F.col("_geo") & (F.col("geo_cd") == "")), F.lit(False))
+    marked = stored(
+        by_song.join(changed_keys(before.station_geo, after.station_geo, "_geo"), "station_id", "left")
         .join(changed_keys(before.per_user(), after.per_user(), "_user"), "user_id", "left")
-    )
-    touched = F.coalesce(
-        F.col("_user") | (F.col("_geo") & (F.col("geo_cd") == "")) | (F.col("_artist") & (F.col("artist_id") == "")), F.lit(False)
+        .select(*ENRICHED_COLUMNS, partition, touched.alias("touched")),
+        "marked-plays",
     )
     old = F.struct(*REPORTED).alias("old")
-    again = stored(enrich_plays(marked.filter(touched).select(*PLAY_COLUMNS, partition, old), after, profile), "backfilled-plays")
+    again = stored(enrich_plays(marked.filter("touched").select(*PLAY_COLUMNS, partition, old), after, profile), "backfilled-plays")
     differs = ~F.col("old").eqNullSafe(F.struct(*REPORTED))
     changes = again.filter(differs)
 
     dealt = [r[0] for r in changes.select(partition).distinct().collect()]  # days or runs: few
     rewritten = F.col(partition).isin([d for d in dealt if d is not None])
     if None in dealt:
-        rewritten = F.coalesce(rewritten, F.lit(True))
-    columns = (*ENRICHED_COLUMNS, partition)
+        rewritten = rewritten | F.col(partition).isNull()
     if dealt:
-        kept = marked.filter(~touched & rewritten).select(*columns)
-        whole = stored(kept.unionByName(again.filter(rewritten).select(*columns)), "backfilled-partitions")
+        columns = (*ENRICHED_COLUMNS, partition)
+        whole = marked.filter(~F.col("touched") & rewritten).select(*columns).unionByName(again.filter(rewritten).select(*columns))
         whole.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
     names = [F.col(f"{source}{c}").alias(f"{label}_{c}") for c in REPORTED for label, source in (("old", "old."), ("new", ""))]
     return changes.select("source", "file_name", "row_no", *names)

@@ -109,6 +109,17 @@ def test_backfill_leaves_what_enriching_anew_gives(spark, scratch_dir):
     assert backfill_plays(stored_plays(), store, "day", before, after).count() == 0
 
 
+def test_backfill_reaches_plays_without_a_day(spark, scratch_dir):
+    given = plays(spark, BASE).withColumn("start_ts", F.lit(0).cast("bigint"))  # made up: no play has a start
+    loads = [read_table(spark, BASE, name) for name in LOOKUP_TABLES]
+    before = CurrentLookups.from_loads(*(t.where("load_id < 2") for t in loads)).stored(f"{scratch_dir}/before")
+    after, store = current_lookups(spark, BASE), f"{scratch_dir}/plays"
+    stored_plays = write_daily_partitions(enrich_plays(given, before).select(*ENRICHED_COLUMNS), store)
+    assert backfill_plays(stored_plays, store, "day", before, after).count() > 0
+    now = spark.read.schema(stored_plays.schema).parquet(store).select(*ENRICHED_COLUMNS)
+    assert now.exceptAll(enrich_plays(given, after).select(*ENRICHED_COLUMNS)).count() == 0
+
+
 def test_a_load_that_fails_leaves_the_table_as_it_was(spark, scratch_dir):
     store, files = f"{scratch_dir}/store", f"{scratch_dir}/files"
 
