@@ -126,3 +126,8 @@ def test_plays_of_a_heavy_user_are_counted_before_they_meet(spark, shuffled_join
 def test_runs_of_plays_are_dealt_by_user_and_hour(spark, shuffled_joins):
     plan = _plan(play_runs(enriched(spark, BASE).select("user_id", "start_ts")))
     assert re.search(r"hashpartitioning\(user_id#\d+, bucket#", plan)
+
+
+def test_plays_meet_their_users_without_repeating_given_values(spark):
+    plan = enriched(spark, BASE)._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS resolved_artist_id" in plan and "resolved_" not in plan[plan.index("Join") :]
